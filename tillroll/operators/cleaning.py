@@ -256,6 +256,23 @@ class CleaningRun:
             df.unpersist()
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """Spread input that arrives in fewer splits than the cluster has cores.
+
+    A table written as one small file scans as a single task, which would
+    serialise every step before the first shuffle.  Such input is hashed on
+    InvoiceNo: the whole-row distinct, the per-invoice totals and their join
+    back to the lines all accept that partitioning, so it replaces three
+    shuffles rather than adding one.  Large inputs already come in many splits
+    and pass through untouched (their aggregates combine map-side first).
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "InvoiceNo")
+    return df
+
+
 def prepare_lines(raw: DataFrame) -> DataFrame:
     """Steps 1-3, with prices turned into exact decimals."""
     return (
@@ -275,7 +292,7 @@ def run_cleaning(
     """Clean raw invoice lines; returns the clean table with the fences used."""
     require_columns(raw, RAW_COLUMNS, "invoice lines")
     raw = raw.select(*RAW_COLUMNS)
-    dedup = prepare_lines(raw)
+    dedup = prepare_lines(spread_input(raw))
     prepared = (
         dedup.transform(drop_cancellations)
         .transform(parse_invoice_date)

@@ -1,11 +1,11 @@
 """Per-customer aggregates over clean lines: behaviour profile and RFM features.
 
-Every function here is one ``groupBy("CustomerID")`` with partial (map-side)
+Every function here groups by ``CustomerID`` with partial (map-side)
 aggregation, so a wholesale account holding a large share of the lines is
 combined inside each map task before the shuffle.  Distinct counts are planned
 by Spark as a two-level aggregate on (customer, value), which is skew-safe for
-the same reason.  Modes use ``mode(..., deterministic=True)``, whose buffer holds
-one count per distinct value of the customer (weekdays, hours, countries).
+the same reason.  Favourite weekday and hour use ``mode(..., deterministic=True)``,
+whose buffer holds one count per weekday or hour of the customer.
 """
 
 from __future__ import annotations
@@ -85,7 +85,7 @@ def customer_aggregates(clean: DataFrame) -> DataFrame:
 
 def customer_main_country(clean: DataFrame) -> DataFrame:
     """Most frequent (clean) country of each customer; ties to the smallest text."""
-    return clean.groupBy("CustomerID").agg(F.mode("Country", deterministic=True).alias("Country"))
+    return main_country(clean)
 
 
 def avg_transaction_value(clean: DataFrame) -> DataFrame:
@@ -121,30 +121,58 @@ FEATURE_COLUMNS = [
 ]
 
 
-def customer_features_exact(clean: DataFrame) -> DataFrame:
-    """The ten feature columns in one aggregate, with spend kept as an exact decimal.
+def main_country(clean: DataFrame) -> DataFrame:
+    """Most frequent country per customer (ties to the smallest text), without a mode buffer.
+
+    (customer, country) line counts combine map-side; the pick is a ``min_by``
+    over at most a few countries per customer.
+    """
+    counts = clean.groupBy("CustomerID", "Country").agg(F.count("*").alias("n"))
+    return counts.groupBy("CustomerID").agg(
+        F.min_by("Country", F.struct((-F.col("n")).alias("neg_n"), F.col("Country"))).alias("Country")
+    )
+
 
-    ``Total_Amount`` and ``Avg_Transaction_Value`` stay decimals so quantile edges
-    and rounding downstream are exact; ``customer_features`` publishes doubles.
+def customer_features_exact(clean: DataFrame) -> DataFrame:
+    """The ten feature columns, with spend kept as an exact decimal.
+
+    Built from three small pre-aggregates joined one-to-one on CustomerID:
+    per (customer, invoice) totals, per (customer, product) pairs and per
+    (customer, country) counts.  Each pre-aggregate combines map-side, so a hot
+    customer never reaches one task as raw lines, and no aggregate needs
+    Spark's row expansion for several distinct counts.  ``Total_Amount`` and
+    ``Avg_Transaction_Value`` stay decimals so downstream edges and rounding are
+    exact; ``customer_features`` publishes doubles.
     """
     require_columns(
         clean,
         ["CustomerID", "InvoiceNo", "StockCode", "Quantity", "TotalAmount", "InvoiceDate", "Country"],
         "clean lines",
     )
-    agg = clean.groupBy("CustomerID").agg(
-        F.count_distinct("InvoiceNo").alias("Total_Transactions"),
-        _money_sum("TotalAmount").alias("Total_Amount"),
-        F.sum("Quantity").alias("Total_Items"),
-        F.count_distinct("StockCode").alias("Unique_Products"),
-        F.mode("Country", deterministic=True).alias("Country"),
-        F.max("InvoiceDate").alias("LastPurchaseDate"),
-        F.min("InvoiceDate").alias("FirstPurchaseDate"),
+    per_invoice = clean.groupBy("CustomerID", "InvoiceNo").agg(
+        _money_sum("TotalAmount").alias("amount"),
+        F.sum("Quantity").alias("items"),
+        F.max("InvoiceDate").alias("last"),
+        F.min("InvoiceDate").alias("first"),
+    )
+    totals = per_invoice.groupBy("CustomerID").agg(
+        F.count("*").alias("Total_Transactions"),
+        F.sum("amount").alias("Total_Amount"),
+        F.sum("items").alias("Total_Items"),
+        F.max("last").alias("LastPurchaseDate"),
+        F.min("first").alias("FirstPurchaseDate"),
+    )
+    products = (
+        clean.select("CustomerID", "StockCode")
+        .distinct()
+        .groupBy("CustomerID")
+        .agg(F.count("*").alias("Unique_Products"))
     )
-    return agg.select(
+    joined = totals.join(products, "CustomerID").join(main_country(clean), "CustomerID")
+    return joined.select(
         "CustomerID",
         "Total_Transactions",
-        "Total_Amount",
+        F.col("Total_Amount").cast(AMOUNT).alias("Total_Amount"),
         "Total_Items",
         "Unique_Products",
         "Country",

@@ -10,6 +10,7 @@ bounded by the number of countries, months, weekdays and hours.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,40 +19,60 @@ from tillroll.schemas import AMOUNT
 
 
 def _sales() -> Column:
-    return F.sum(F.col("TotalAmount").cast(AMOUNT)).cast("double")
+    return F.sum(F.col("amount")).cast("double")
 
 
-def sales_summary(clean: DataFrame) -> DataFrame:
-    """Distinct customers, products and invoices, sales and two per-invoice averages.
+_FACT_KEYS = ["Country", "CustomerID", "InvoiceNo", "InvoiceDate"]
 
-    ``average_order_value`` keeps its historical meaning, the mean over invoices
-    of each invoice's mean line amount; ``mean_invoice_total`` is sales divided
-    by invoices.  The line-level and invoice-level aggregates are one row each
-    and are combined by a union and a final aggregate rather than a join.
+
+def line_facts(clean: DataFrame) -> DataFrame:
+    """Clean lines as sales facts: one row per line (``lines`` = 1) with its exact amount."""
+    return clean.select(
+        *_FACT_KEYS,
+        F.lit(1).cast("bigint").alias("lines"),
+        F.col("TotalAmount").cast(AMOUNT).alias("amount"),
+    )
+
+
+def invoice_facts(clean: DataFrame) -> DataFrame:
+    """Sales facts pre-aggregated to (country, customer, invoice, time).
+
+    Every dashboard section can be computed from this grain (the calendar
+    columns derive from the invoice time), and it is several times smaller
+    than the lines, so the bundle's distinct counts run over far fewer rows.
     """
-    lines = clean.agg(
-        F.count_distinct("CustomerID").alias("total_customers"),
-        F.count_distinct("StockCode").alias("total_products"),
-    ).select(
-        "total_customers", "total_products",
-        F.lit(None).cast("bigint").alias("total_transactions"),
-        F.lit(None).cast(AMOUNT).alias("total_sales"),
-        F.lit(None).cast("decimal(38,10)").alias("average_order_value"),
+    return clean.groupBy(*_FACT_KEYS).agg(
+        F.count("*").alias("lines"), F.sum(F.col("TotalAmount").cast(AMOUNT)).alias("amount")
     )
-    per_invoice = clean.groupBy("InvoiceNo").agg(
-        F.sum(F.col("TotalAmount").cast(AMOUNT)).alias("amount"),
-        F.avg(F.col("TotalAmount").cast(AMOUNT)).alias("mean_line"),
+
+
+def _summary_from_facts(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Headline totals from sales facts plus the distinct product count.
+
+    The one-row parts are combined by a union and a final aggregate rather
+    than a join.
+    """
+    per_invoice = facts.groupBy("InvoiceNo").agg(
+        F.sum("amount").alias("amount"), F.sum("lines").alias("lines")
     )
     invoices = per_invoice.agg(
-        F.lit(None).cast("bigint").alias("total_customers"),
-        F.lit(None).cast("bigint").alias("total_products"),
         F.count("*").alias("total_transactions"),
         F.sum("amount").cast(AMOUNT).alias("total_sales"),
-        F.avg("mean_line").cast("decimal(38,10)").alias("average_order_value"),
-    )
-    both = lines.unionByName(invoices).agg(
-        *[F.max(c).alias(c) for c in lines.columns]
+        F.avg(F.col("amount") / F.col("lines")).cast("decimal(38,10)").alias("average_order_value"),
     )
+    customers = facts.agg(F.count_distinct("CustomerID").alias("total_customers"))
+    parts = [customers, products, invoices]
+    names = ["total_customers", "total_products", "total_transactions", "total_sales", "average_order_value"]
+    types = {}
+    for part in parts:
+        for f in part.schema.fields:
+            types[f.name] = f.dataType
+    aligned = [
+        part.select(*[F.col(n) if n in part.columns else F.lit(None).cast(types[n]).alias(n) for n in names])
+        for part in parts
+    ]
+    union = aligned[0].unionByName(aligned[1]).unionByName(aligned[2])
+    both = union.agg(*[F.max(c).alias(c) for c in names])
     return both.select(
         F.coalesce("total_customers", F.lit(0)).cast("bigint").alias("total_customers"),
         F.coalesce("total_products", F.lit(0)).cast("bigint").alias("total_products"),
@@ -62,26 +83,55 @@ def sales_summary(clean: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_country(clean: DataFrame) -> DataFrame:
-    """Per country: lines (``transaction_count``), distinct customers, sales, distinct invoices."""
-    return clean.groupBy(F.col("Country").alias("country")).agg(
-        F.count("*").alias("transaction_count"),
+def _products(clean: DataFrame) -> DataFrame:
+    return clean.agg(F.count_distinct("StockCode").alias("total_products"))
+
+
+def sales_summary(clean: DataFrame) -> DataFrame:
+    """Distinct customers, products and invoices, sales and two per-invoice averages.
+
+    ``average_order_value`` keeps its historical meaning, the mean over invoices
+    of each invoice's mean line amount; ``mean_invoice_total`` is sales divided
+    by invoices.
+    """
+    return _summary_from_facts(line_facts(clean), _products(clean))
+
+
+def _by_country(facts: DataFrame) -> DataFrame:
+    return facts.groupBy(F.col("Country").alias("country")).agg(
+        F.sum("lines").alias("transaction_count"),
         F.count_distinct("CustomerID").alias("customer_count"),
         _sales().alias("total_sales"),
         F.count_distinct("InvoiceNo").alias("invoice_count"),
     )
 
 
+def sales_by_country(clean: DataFrame) -> DataFrame:
+    """Per country: lines (``transaction_count``), distinct customers, sales, distinct invoices."""
+    return _by_country(line_facts(clean))
+
+
 def sales_by_country_approx(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     """As ``sales_by_country`` with HyperLogLog++ distinct counts (one pass, no distinct shuffle)."""
-    return clean.groupBy(F.col("Country").alias("country")).agg(
-        F.count("*").alias("transaction_count"),
+    facts = line_facts(clean)
+    return facts.groupBy(F.col("Country").alias("country")).agg(
+        F.sum("lines").alias("transaction_count"),
         F.approx_count_distinct("CustomerID", rsd).alias("customer_count"),
         _sales().alias("total_sales"),
         F.approx_count_distinct("InvoiceNo", rsd).alias("invoice_count"),
     )
 
 
+def _by_month(facts: DataFrame) -> DataFrame:
+    ts = F.col("InvoiceDate")
+    return facts.groupBy(F.year(ts).alias("Year"), F.month(ts).alias("Month")).agg(
+        F.sum("lines").alias("Number_of_Records"),
+        _sales().alias("Sales"),
+        F.count_distinct("InvoiceDate", "CustomerID").alias("Unique_Customers"),
+        F.count_distinct("CustomerID").alias("Distinct_Customers"),
+    )
+
+
 def sales_by_month(clean: DataFrame) -> DataFrame:
     """Per (Year, Month): lines, sales, visit-based and true distinct customers.
 
@@ -89,39 +139,42 @@ def sales_by_month(clean: DataFrame) -> DataFrame:
     figure the dashboard has always shown; ``Distinct_Customers`` is the true
     number of customers of the month.
     """
-    return clean.groupBy("Year", "Month").agg(
-        F.count("*").alias("Number_of_Records"),
-        _sales().alias("Sales"),
-        F.count_distinct("InvoiceDate", "CustomerID").alias("Unique_Customers"),
-        F.count_distinct("CustomerID").alias("Distinct_Customers"),
-    )
+    return _by_month(line_facts(clean))
 
 
-def sales_by_weekday(clean: DataFrame) -> DataFrame:
-    """Per weekday with sales: lines, sales, distinct customers and the short day name."""
+def _by_weekday(facts: DataFrame) -> DataFrame:
     names = F.array(*[F.lit(n) for n in DAY_NAMES])
-    return clean.groupBy("DayOfWeek").agg(
-        F.count("*").alias("Number_of_Records"),
+    return facts.groupBy(F.weekday("InvoiceDate").alias("DayOfWeek")).agg(
+        F.sum("lines").alias("Number_of_Records"),
         _sales().alias("Sales"),
         F.count_distinct("CustomerID").alias("Unique_Customers"),
     ).withColumn("DayName", F.element_at(names, F.col("DayOfWeek") + 1))
 
 
-def sales_by_hour(clean: DataFrame) -> DataFrame:
-    """Per hour of day with sales: lines, sales and distinct customers."""
-    return clean.groupBy("Hour").agg(
-        F.count("*").alias("Number_of_Records"),
+def sales_by_weekday(clean: DataFrame) -> DataFrame:
+    """Per weekday with sales: lines, sales, distinct customers and the short day name."""
+    return _by_weekday(line_facts(clean))
+
+
+def _by_hour(facts: DataFrame) -> DataFrame:
+    return facts.groupBy(F.hour("InvoiceDate").alias("Hour")).agg(
+        F.sum("lines").alias("Number_of_Records"),
         _sales().alias("Sales"),
         F.count_distinct("CustomerID").alias("Unique_Customers"),
     )
 
 
+def sales_by_hour(clean: DataFrame) -> DataFrame:
+    """Per hour of day with sales: lines, sales and distinct customers."""
+    return _by_hour(line_facts(clean))
+
+
 def sales_by_category(clean: DataFrame) -> DataFrame:
     """Per product category: lines, units, sales, distinct invoices and customers."""
     return clean.groupBy("ProductCategory").agg(
         F.count("*").alias("lines"),
         F.sum("Quantity").alias("units"),
-        _sales().alias("sales"),
+        F.sum(F.col("TotalAmount").cast(AMOUNT)).cast("double").alias("sales"),
         F.count_distinct("InvoiceNo").alias("invoices"),
         F.count_distinct("CustomerID").alias("customers"),
     )
@@ -132,15 +185,17 @@ def country_month_rollup(clean: DataFrame) -> DataFrame:
 
     ``customers`` is a distinct count within each grouping, not a sum of finer rows.
     """
-    country = F.col("Country").alias("country")
-    return clean.groupingSets(
+    facts = line_facts(clean).withColumns(
+        {"Year": F.year("InvoiceDate"), "Month": F.month("InvoiceDate")}
+    )
+    return facts.groupingSets(
         [[F.col("Country"), F.col("Year"), F.col("Month")], [F.col("Country")], []],
         "Country", "Year", "Month",
     ).agg(
-        F.count("*").alias("lines"),
+        F.sum("lines").alias("lines"),
         _sales().alias("sales"),
         F.count_distinct("CustomerID").alias("customers"),
-    ).select(country, "Year", "Month", "lines", "sales", "customers")
+    ).select(F.col("Country").alias("country"), "Year", "Month", "lines", "sales", "customers")
 
 
 def top_customers_by_country(features: DataFrame, k: int = 10, salt_buckets: int = 64) -> DataFrame:
@@ -174,37 +229,34 @@ def top_customers_by_country(features: DataFrame, k: int = 10, salt_buckets: int
     )
 
 
-def _section(df: DataFrame, key_cols: list[str], name: str) -> DataFrame:
-    """One row holding the table as a key-ordered list of records."""
-    return df.agg(
-        F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in df.columns]))).alias(name)
-    )
+def _section(df: DataFrame, name: str) -> DataFrame:
+    """One row holding the table as a key-ordered list of records (key first in each record)."""
+    return df.agg(F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in df.columns]))).alias(name))
 
 
 def dashboard_bundle(clean: DataFrame) -> DataFrame:
     """The nested dashboard record: summary, countries and the three time tables.
 
-    Each list is bounded (countries, months, 7 weekdays, 24 hours), so it is
-    collected into one record; the per-customer section is published separately
-    (``rfm_records``) because it grows with the customers.
+    Sections are computed from the invoice-grain facts (persisted once) and
+    each list is bounded (countries, months, 7 weekdays, 24 hours), so it is
+    collected into one record; the per-customer section is published
+    separately because it grows with the customers.  The one-row sections are
+    combined by a union and a final aggregate rather than joins.
     """
-    summary = sales_summary(clean).select(F.struct("*").alias("sales_summary"))
-    country = _section(sales_by_country(clean), ["country"], "country_data")
-    monthly = _section(sales_by_month(clean), ["Year", "Month"], "monthly")
-    daily = _section(sales_by_weekday(clean), ["DayOfWeek"], "daily")
-    hourly = _section(sales_by_hour(clean), ["Hour"], "hourly")
-    parts = [summary, country, monthly, daily, hourly]
-    # Combine the one-row sections without a join: tag, union as JSON-free
-    # structs and pick each section's only non-null value.
-    names = ["sales_summary", "country_data", "monthly", "daily", "hourly"]
+    facts = invoice_facts(clean).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = {
+        "sales_summary": _summary_from_facts(facts, _products(clean)).select(F.struct("*").alias("sales_summary")),
+        "country_data": _section(_by_country(facts), "country_data"),
+        "monthly": _section(_by_month(facts), "monthly"),
+        "daily": _section(_by_weekday(facts), "daily"),
+        "hourly": _section(_by_hour(facts), "hourly"),
+    }
+    names = list(parts)
     typed = []
-    for i, part in enumerate(parts):
-        cols = []
-        for j, n in enumerate(names):
-            if i == j:
-                cols.append(F.col(n))
-            else:
-                cols.append(F.lit(None).cast(parts[j].schema[n].dataType).alias(n))
+    for name, part in parts.items():
+        cols = [
+            F.col(n) if n == name else F.lit(None).cast(parts[n].schema[n].dataType).alias(n) for n in names
+        ]
         typed.append(part.select(*cols))
     union = typed[0]
     for t in typed[1:]:

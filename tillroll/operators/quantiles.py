@@ -8,8 +8,10 @@ single task, which does not hold for columns with one value per customer at
 scale.  ``exact_quantiles`` instead finds the order statistics it needs in two
 distributed passes whose driver-side results are bounded:
 
-1. one aggregate computes count, min, max and, per quantile, a narrow value
-   bracket from ``percentile_approx`` (rank error <= n / accuracy);
+0. a column with few distinct values (quantities, prices, day counts) is
+   answered from its full value histogram, fetched with a bound on its size;
+1. otherwise one aggregate computes count, min, max and, per quantile, a
+   narrow value bracket from ``percentile_approx`` (rank error <= n / accuracy);
 2. one aggregate counts the rows below each bracket and the rows of each
    distinct value inside it (map-side combined, so at most a few thousand
    small rows reach the driver).
@@ -35,7 +37,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_ACCURACY = 50_000
+DEFAULT_ACCURACY = 10_000
 _CTX = decimal.Context(prec=60)
 
 QUARTILES = ("0.25", "0.5", "0.75")
@@ -84,13 +86,28 @@ def exact_quantiles(
     probs: Sequence[str | float] = QUARTILES,
     *,
     accuracy: int = DEFAULT_ACCURACY,
+    max_distinct: int = 100_000,
 ) -> dict[str, ColumnQuantiles]:
     """Exact linearly interpolated quantiles of each column of ``df``.
 
+    A column with at most ``max_distinct`` distinct values is answered from its
+    full value histogram in one pass; others take the bracketed two-pass route.
     Columns must be numeric and finite (callers map NaN and infinities to null).
     Integer and decimal columns give ``Decimal`` quantiles, doubles give floats.
     """
     fracs = [_frac(p) for p in probs]
+    result: dict[str, ColumnQuantiles] = {}
+    pending = []
+    hists = _small_histograms(df, columns, max_distinct)
+    for c in columns:
+        hist = hists.get(c)
+        if hist is None:
+            pending.append(c)
+        else:
+            result[c] = _from_histogram(hist, fracs)
+    if not pending:
+        return result
+    columns = pending
     margin = Fraction(2, accuracy)
     bracket_ps: list[float] = []
     for p in fracs:
@@ -106,7 +123,6 @@ def exact_quantiles(
         ]
     first = df.agg(*aggs).first()
 
-    result: dict[str, ColumnQuantiles] = {}
     for c in columns:
         n = first[f"n__{c}"]
         if n == 0:
@@ -121,6 +137,95 @@ def exact_quantiles(
     return result
 
 
+def _small_histogram(df: DataFrame, c: str, max_distinct: int) -> list[tuple[Any, int]] | None:
+    """(value, count) pairs sorted by value, or None when there are too many values.
+
+    The fetch stops after ``max_distinct + 1`` groups, so the driver never
+    receives more than that; the caller then uses the bracketed method.
+    """
+    rows = (
+        df.where(F.col(c).isNotNull())
+        .groupBy(F.col(c).alias("v"))
+        .count()
+        .limit(max_distinct + 1)
+        .collect()
+    )
+    if len(rows) > max_distinct:
+        return None
+    return sorted(((r["v"], r["count"]) for r in rows), key=lambda vc: vc[0])
+
+
+def _exact_type(t: T.DataType) -> T.DecimalType | None:
+    if isinstance(t, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return T.DecimalType(20, 0)
+    if isinstance(t, T.DecimalType):
+        return t
+    return None
+
+
+def _small_histograms(
+    df: DataFrame, columns: Sequence[str], max_distinct: int
+) -> dict[str, list[tuple[Any, int]] | None]:
+    """Histograms of several integer/decimal columns in one pass (others one by one).
+
+    Values are stacked as (column, exact decimal value) pairs and counted
+    together; the fetch is bounded by ``max_distinct`` per column.
+    """
+    types = {c: _exact_type(df.schema[c].dataType) for c in columns}
+    exact = [c for c in columns if types[c] is not None]
+    out: dict[str, list[tuple[Any, int]] | None] = {}
+    if len(exact) > 1:
+        scale = max(types[c].scale for c in exact)
+        digits = max(types[c].precision - types[c].scale for c in exact)
+        common = T.DecimalType(min(38, digits + scale), scale)
+        entries = [
+            F.when(F.col(c).isNotNull(), F.struct(F.lit(i).alias("k"), F.col(c).cast(common).alias("v")))
+            for i, c in enumerate(exact)
+        ]
+        limit = max_distinct * len(exact)
+        rows = (
+            df.select(F.explode(F.array(*entries)).alias("e"))
+            .where(F.col("e").isNotNull())
+            .groupBy(F.col("e.k").alias("k"), F.col("e.v").alias("v"))
+            .count()
+            .limit(limit + 1)
+            .collect()
+        )
+        if len(rows) <= limit:
+            per: dict[int, list] = {i: [] for i in range(len(exact))}
+            for r in rows:
+                per[r["k"]].append((r["v"], r["count"]))
+            for i, c in enumerate(exact):
+                vals = sorted(per[i], key=lambda vc: vc[0])
+                out[c] = vals if len(vals) <= max_distinct else None
+            remaining = [c for c in columns if c not in out]
+        else:
+            remaining = list(columns)
+    else:
+        remaining = list(columns)
+    for c in remaining:
+        out[c] = _small_histogram(df, c, max_distinct)
+    return out
+
+
+def _from_histogram(hist: list[tuple[Any, int]], fracs: Sequence[Fraction]) -> ColumnQuantiles:
+    n = sum(cnt for _, cnt in hist)
+    if n == 0:
+        return ColumnQuantiles(0, None, None, tuple(None for _ in fracs))
+    qs = []
+    for i, i_hi, f in _positions(n, fracs):
+        found = []
+        for target in (i, i_hi):
+            cum = 0
+            for v, cnt in hist:
+                cum += cnt
+                if cum > target:
+                    found.append(v)
+                    break
+        qs.append(_interpolate(found[0], found[1], f))
+    return ColumnQuantiles(n, hist[0][0], hist[-1][0], tuple(qs))
+
+
 def _order_statistics(df, c, n, pos, lo_hi, vmin, vmax, attempt: int = 0):
     """x[i] and x[i_hi] for every target, from a bracketed value histogram."""
     col = F.col(c)
