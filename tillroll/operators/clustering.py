@@ -4,11 +4,12 @@ Pipeline: ``impute_median`` (missing and infinite metrics to the column
 median) -> ``robust_scale`` ((x - median) / IQR) -> k-means.
 
 K-means is Lloyd's algorithm expressed as Spark jobs.  Each iteration is one
-aggregate over the cached points: every point finds its nearest centre for
-*every* active run at once (centres are literals in the expression, at most
-runs x k of them), and ``groupBy(run, cluster)`` sums the coordinates.  So ten
-random restarts - or the whole elbow sweep of k = 2..10 with ten restarts each -
-cost one pass over the data per iteration, and the driver only ever sees
+pass over the cached points: every task assigns its points to the nearest
+centre of *every* run at once (vectorised with numpy inside ``mapInPandas``;
+the centres, at most runs x k x 3 numbers, travel with the task) and emits
+partial sums per (run, cluster), which a ``groupBy`` adds up.  So ten random
+restarts - or the whole elbow sweep of k = 2..10 with ten restarts each - cost
+one pass over the data per iteration, and the driver only ever sees
 runs x k rows of sums.  Runs stop when their centres are exactly the means of
 their members, which is the fixed point the labels are checked against.
 Seeding is k-means++ over a bounded random sample of the points.
@@ -17,11 +18,13 @@ Seeding is k-means++ over a bounded random sample of the points.
 from __future__ import annotations
 
 import random
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import StorageLevel
+import pandas as pd
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +33,10 @@ from tillroll.schemas import METRICS, require_columns
 
 SCALED = [f"{m}_scaled" for m in METRICS]
 
+# The Lloyd step runs in Python workers; ship this module's code with it so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _finite(c: Column) -> Column:
     d = c.cast("double")
@@ -148,6 +155,52 @@ def _kmeanspp(pool: np.ndarray, k: int, rng: random.Random) -> np.ndarray:
     return np.array(centres)
 
 
+_STEP_SCHEMA = "run int, cluster int, n bigint, s0 double, s1 double, s2 double, ss double"
+
+
+def _lloyd_step(centres: np.ndarray, run_k: np.ndarray, cols: Sequence[str]):
+    """Per-partition partial sums for one Lloyd iteration of every run.
+
+    ``centres`` has shape (runs, max_k, dims) with unused slots set to +inf
+    distance by ``run_k``; each point picks its nearest centre per run (ties to
+    the lower index) and the task emits one row of sums per (run, cluster).
+    """
+    runs, max_k, dims = centres.shape
+    mask = np.arange(max_k)[None, :] >= run_k[:, None]
+
+    def step(batches):
+        acc_n = np.zeros((runs, max_k), dtype=np.int64)
+        acc_s = np.zeros((runs, max_k, dims))
+        acc_ss = np.zeros((runs, max_k))
+        for pdf in batches:
+            x = pdf[list(cols)].to_numpy(dtype=float)
+            if len(x) == 0:
+                continue
+            sq = (x * x).sum(axis=1)
+            for r in range(runs):
+                d2 = ((x[:, None, :] - centres[r][None, :, :]) ** 2).sum(axis=2)
+                d2[:, mask[r]] = np.inf
+                label = d2.argmin(axis=1)
+                acc_n[r] += np.bincount(label, minlength=max_k)
+                for d in range(dims):
+                    acc_s[r, :, d] += np.bincount(label, weights=x[:, d], minlength=max_k)
+                acc_ss[r] += np.bincount(label, weights=sq, minlength=max_k)
+        rr, kk = np.nonzero(acc_n)
+        yield pd.DataFrame(
+            {
+                "run": rr.astype("int32"),
+                "cluster": kk.astype("int32"),
+                "n": acc_n[rr, kk],
+                "s0": acc_s[rr, kk, 0],
+                "s1": acc_s[rr, kk, 1],
+                "s2": acc_s[rr, kk, 2],
+                "ss": acc_ss[rr, kk],
+            }
+        )
+
+    return step
+
+
 def lloyd(
     points: DataFrame,
     cols: Sequence[str],
@@ -157,26 +210,28 @@ def lloyd(
     max_iter: int = 300,
     tol: float = 1e-12,
 ) -> list[KMeansRun]:
-    """Iterate all runs together until each run's centres are its members' means."""
-    point = [F.col(c) for c in cols]
+    """Iterate all runs together until each run's centres are its members' means.
+
+    Each iteration is one Spark job: every task assigns its points with numpy
+    and emits partial sums per (run, cluster); a ``groupBy`` adds them up, so
+    the driver receives at most runs x k rows however many points there are.
+    """
     dims = len(cols)
     rng = random.Random(7)
-    active = [i for i in range(len(runs))]
+    max_k = max(r.k for r in runs)
+    run_k = np.array([r.k for r in runs])
+    active = set(range(len(runs)))
+    source = points.select(*cols)
     for _ in range(max_iter):
         if not active:
             break
-        choices = [
-            F.struct(F.lit(i).alias("run"), nearest(point, runs[i].centres)["cluster"].alias("cluster"))
-            for i in active
-        ]
+        centres = np.zeros((len(runs), max_k, dims))
+        for i, r in enumerate(runs):
+            centres[i, : r.k] = r.centres
         stats = (
-            points.select(*point, F.explode(F.array(*choices)).alias("a"))
-            .groupBy(F.col("a.run").alias("run"), F.col("a.cluster").alias("cluster"))
-            .agg(
-                F.count("*").alias("n"),
-                *[F.sum(c).alias(f"s{j}") for j, c in enumerate(cols)],
-                F.sum(sum(F.col(c) * F.col(c) for c in cols)).alias("ss"),
-            )
+            source.mapInPandas(_lloyd_step(centres, run_k, cols), _STEP_SCHEMA)
+            .groupBy("run", "cluster")
+            .agg(*[F.sum(c).alias(c) for c in ("n", "s0", "s1", "s2", "ss")])
             .collect()
         )
         by_run: dict[int, dict[int, tuple]] = {}
@@ -184,8 +239,7 @@ def lloyd(
             by_run.setdefault(r["run"], {})[r["cluster"]] = (
                 r["n"], np.array([r[f"s{j}"] for j in range(dims)], dtype=float), r["ss"]
             )
-        still = []
-        for i in active:
+        for i in sorted(active):
             run = runs[i]
             run.iterations += 1
             clusters = by_run.get(i, {})
@@ -209,10 +263,9 @@ def lloyd(
             run.sizes, run.inertia = sizes, max(inertia, 0.0)
             if not empty and moved <= tol * scale:
                 run.converged = True
+                active.discard(i)
             else:
                 run.centres = new
-                still.append(i)
-        active = still
     return runs
 
 
@@ -243,10 +296,19 @@ def best_runs(runs: Sequence[KMeansRun]) -> dict[int, KMeansRun]:
     return best
 
 
+def spread_points(points: DataFrame) -> DataFrame:
+    """Give the iterative passes one partition per core when the input has fewer."""
+    target = points.sparkSession.sparkContext.defaultParallelism
+    if points.rdd.getNumPartitions() < target:
+        return points.repartition(target)
+    return points
+
+
 def scaled_points(snapshot: DataFrame) -> tuple[DataFrame, Scaling]:
+    """Imputed, robust-scaled points (cached, since k-means passes over them many times)."""
     imputed = impute_median(snapshot)
     scaling = fit_scaling(imputed)
-    points = robust_scale(imputed, scaling).persist(StorageLevel.MEMORY_AND_DISK)
+    points = spread_points(robust_scale(imputed, scaling)).persist(StorageLevel.MEMORY_AND_DISK)
     return points, scaling
 
 

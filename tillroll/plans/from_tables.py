@@ -289,10 +289,7 @@ def quality_report(spark, folder):
 
 
 def _points(spark, folder):
-    snapshot = tables.rfm_snapshot(spark, folder)
-    imputed = clustering.impute_median(snapshot)
-    scaling = clustering.fit_scaling(imputed)
-    return clustering.robust_scale(imputed, scaling).persist(), scaling
+    return clustering.scaled_points(tables.rfm_snapshot(spark, folder))
 
 
 def impute_median(spark, folder):

@@ -150,7 +150,8 @@ def segmentation_job(
     medians = clustering.metric_medians(snapshot)
     imputed = clustering.impute_median(snapshot, medians=medians)
     scaling = clustering.fit_scaling(imputed)
-    points = clustering.robust_scale(imputed, scaling).persist(StorageLevel.MEMORY_AND_DISK)
+    points = clustering.spread_points(clustering.robust_scale(imputed, scaling))
+    points = points.persist(StorageLevel.MEMORY_AND_DISK)
     inertias = None
     if k is None:
         inertias, best = clustering.elbow_inertias(points, max_k, n_init, seed)
