@@ -370,6 +370,7 @@ def grouped_exact_quantiles(
     *,
     accuracy: int = DEFAULT_ACCURACY,
     max_groups: int = 10_000,
+    max_histogram: int = 500_000,
 ) -> dict[Any, dict[str, ColumnQuantiles]]:
     """``exact_quantiles`` for each value of ``group`` (a key with few values).
 
@@ -377,6 +378,31 @@ def grouped_exact_quantiles(
     broadcast (its size is checked against ``max_groups``) to the second pass.
     """
     fracs = [_frac(p) for p in probs]
+    # Fast path: columns whose (group, value) histogram is small are answered
+    # from it directly (the fetch is bounded).
+    out_fast: dict[Any, dict[str, ColumnQuantiles]] = {}
+    slow = []
+    for c in columns:
+        rows = (
+            df.where(F.col(c).isNotNull())
+            .groupBy(F.col(group).alias("g"), F.col(c).alias("v"))
+            .count()
+            .limit(max_histogram + 1)
+            .collect()
+        )
+        if len(rows) > max_histogram:
+            slow.append(c)
+            continue
+        per: dict[Any, list] = {}
+        for r in rows:
+            per.setdefault(r["g"], []).append((r["v"], r["count"]))
+        for g, vals in per.items():
+            out_fast.setdefault(g, {})[c] = _from_histogram(sorted(vals, key=lambda vc: vc[0]), fracs)
+    if not slow:
+        groups = df.select(group).distinct().collect()
+        empty = ColumnQuantiles(0, None, None, tuple(None for _ in fracs))
+        return {r[group]: {c: out_fast.get(r[group], {}).get(c, empty) for c in columns} for r in groups}
+    columns = slow
     margin = Fraction(2, accuracy)
     bracket_ps: list[float] = []
     for p in fracs:
@@ -393,7 +419,7 @@ def grouped_exact_quantiles(
     if len(firsts) > max_groups:
         raise ValueError(f"{len(firsts)} groups exceed max_groups={max_groups}")
     spark = df.sparkSession
-    out: dict[Any, dict[str, ColumnQuantiles]] = {r[group]: {} for r in firsts}
+    out: dict[Any, dict[str, ColumnQuantiles]] = {r[group]: dict(out_fast.get(r[group], {})) for r in firsts}
     for c in columns:
         ctype = df.schema[c].dataType
         rows, plans = [], {}
