@@ -23,8 +23,15 @@ DAY_NAMES = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 
 # A customer id written as a decimal number with a whole value, e.g. "2004711.0".
 _WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0*)?$"
-# Leading or trailing Unicode white space, no-break spaces included.
-_EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+# The Unicode White_Space characters (tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark, en quad
+# through hair space, line and paragraph separators, narrow no-break space,
+# medium mathematical space, ideographic space), trimmed from both ends.
+UNICODE_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def normalize_customer_id(c: Column) -> Column:
@@ -40,7 +47,7 @@ def is_cancellation(invoice_no: Column) -> Column:
 
 def normalize_country_text(c: Column) -> Column:
     """Strip Unicode white space at both ends, then apply full Unicode upper-casing."""
-    return F.upper(F.regexp_replace(c, _EDGE_SPACE, ""))
+    return F.upper(F.btrim(c, F.lit(UNICODE_WHITE_SPACE)))
 
 
 def category_of(

@@ -4,8 +4,8 @@ Every function here groups by ``CustomerID`` with partial (map-side)
 aggregation, so a wholesale account holding a large share of the lines is
 combined inside each map task before the shuffle.  Distinct counts are planned
 by Spark as a two-level aggregate on (customer, value), which is skew-safe for
-the same reason.  Favourite weekday and hour use ``mode(..., deterministic=True)``,
-whose buffer holds one count per weekday or hour of the customer.
+the same reason.  Favourite weekday, hour and country are a (customer, value)
+count followed by a ``min_by`` pick, with ties going to the smallest value.
 """
 
 from __future__ import annotations
@@ -43,29 +43,47 @@ def customer_totals(clean: DataFrame) -> DataFrame:
     )
 
 
+def most_frequent(clean: DataFrame, col: str) -> DataFrame:
+    """Per customer, the value of ``col`` on the most lines; ties go to the smallest value.
+
+    (customer, value) line counts combine map-side; the pick is a ``min_by``
+    over the few values of each customer, so a hot customer stays cheap.
+    """
+    counts = clean.groupBy("CustomerID", col).agg(F.count("*").alias("n"))
+    return counts.groupBy("CustomerID").agg(
+        F.min_by(col, F.struct((-F.col("n")).alias("neg_n"), F.col(col))).alias(col)
+    )
+
+
 def favorite_weekday(clean: DataFrame) -> DataFrame:
     """The weekday with the most lines of each customer; ties go to the smaller day."""
-    return clean.groupBy("CustomerID").agg(F.mode("DayOfWeek", deterministic=True).alias("DayOfWeek"))
+    return most_frequent(clean, "DayOfWeek")
 
 
 def favorite_hour(clean: DataFrame) -> DataFrame:
     """The hour with the most lines of each customer; ties go to the earlier hour."""
-    return clean.groupBy("CustomerID").agg(F.mode("Hour", deterministic=True).alias("Hour"))
+    return most_frequent(clean, "Hour")
 
 
 def customer_profile(clean: DataFrame) -> DataFrame:
     """Totals, last purchase, distinct products, favourite weekday and hour.
 
-    Built as a single aggregate rather than joining three per-customer tables:
-    every customer has all values, so the joins could neither drop nor fill rows.
+    Every customer of the clean lines has all five parts, so the one-to-one
+    joins on CustomerID neither drop nor fill rows.
     """
-    return clean.groupBy("CustomerID").agg(
-        F.count("*").alias("Total_Transactions"),
-        _money_sum("TotalAmount").cast("double").alias("TotalAmount"),
-        F.to_date(F.max("InvoiceDate")).alias("LastPurchaseDate"),
-        F.count_distinct("StockCode").alias("Unique_Products_Purchased"),
-        F.mode("DayOfWeek", deterministic=True).alias("DayOfWeek"),
-        F.mode("Hour", deterministic=True).alias("Hour"),
+    totals = customer_totals(clean)
+    return (
+        totals.join(favorite_weekday(clean), "CustomerID")
+        .join(favorite_hour(clean), "CustomerID")
+        .select(
+            "CustomerID",
+            "Total_Transactions",
+            "TotalAmount",
+            "LastPurchaseDate",
+            "Unique_Products_Purchased",
+            "DayOfWeek",
+            "Hour",
+        )
     )
 
 
@@ -122,15 +140,8 @@ FEATURE_COLUMNS = [
 
 
 def main_country(clean: DataFrame) -> DataFrame:
-    """Most frequent country per customer (ties to the smallest text), without a mode buffer.
-
-    (customer, country) line counts combine map-side; the pick is a ``min_by``
-    over at most a few countries per customer.
-    """
-    counts = clean.groupBy("CustomerID", "Country").agg(F.count("*").alias("n"))
-    return counts.groupBy("CustomerID").agg(
-        F.min_by("Country", F.struct((-F.col("n")).alias("neg_n"), F.col("Country"))).alias("Country")
-    )
+    """Most frequent country per customer (ties to the smallest text in code-point order)."""
+    return most_frequent(clean, "Country")
 
 
 def customer_features_exact(clean: DataFrame) -> DataFrame:
