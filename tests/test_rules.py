@@ -202,3 +202,18 @@ def test_cluster_types_and_personas(spark):
     traits = segments.cluster_traits(z).where("Cluster = 0").first()
     assert (traits.recency_trait, traits.frequency_trait, traits.monetary_trait) == (
         "Recent customers", "High frequency shoppers", "High spenders")
+
+
+def test_bracketed_quantiles_narrow_when_brackets_are_wide(spark):
+    rng = random.Random(11)
+    values = [rng.randint(0, 10**9) for _ in range(20_000)]
+    df = spark.createDataFrame([(v,) for v in values], "x bigint")
+    first = df.agg(F.percentile_approx("x", [0.2, 0.3], 100)).first()[0]
+    s = sorted(values)
+    n = len(s)
+    pos = quantiles._positions(n, [quantiles._frac("0.25")])
+    stats = quantiles._order_statistics(
+        df, "x", n, pos, [(first[0], first[1])], s[0], s[-1], max_candidates=50, accuracy=100
+    )
+    i, i_hi, _ = pos[0]
+    assert stats[0] == (s[i], s[i_hi])

@@ -13,8 +13,9 @@ distributed passes whose driver-side results are bounded:
 1. otherwise one aggregate computes count, min, max and, per quantile, a
    narrow value bracket from ``percentile_approx`` (rank error <= n / accuracy);
 2. one aggregate counts the rows below each bracket and the rows of each
-   distinct value inside it (map-side combined, so at most a few thousand
-   small rows reach the driver).
+   distinct value inside it (map-side combined, and fetched with a bound; a
+   bracket that still holds too many values is narrowed again with
+   ``percentile_approx`` over its own rows).
 
 The counts prove that the wanted order statistics lie inside the brackets; if
 they ever do not, the brackets are widened and the second pass repeats.
@@ -131,7 +132,9 @@ def exact_quantiles(
         brackets = first[f"br__{c}"]
         pos = _positions(n, fracs)
         lo_hi = [(brackets[2 * k], brackets[2 * k + 1]) for k in range(len(fracs))]
-        stats = _order_statistics(df, c, n, pos, lo_hi, first[f"min__{c}"], first[f"max__{c}"])
+        stats = _order_statistics(
+            df, c, n, pos, lo_hi, first[f"min__{c}"], first[f"max__{c}"], accuracy=accuracy
+        )
         qs = tuple(_interpolate(stats[k][0], stats[k][1], pos[k][2]) for k in range(len(fracs)))
         result[c] = ColumnQuantiles(n, first[f"min__{c}"], first[f"max__{c}"], qs)
     return result
@@ -226,8 +229,16 @@ def _from_histogram(hist: list[tuple[Any, int]], fracs: Sequence[Fraction]) -> C
     return ColumnQuantiles(n, hist[0][0], hist[-1][0], tuple(qs))
 
 
-def _order_statistics(df, c, n, pos, lo_hi, vmin, vmax, attempt: int = 0):
-    """x[i] and x[i_hi] for every target, from a bracketed value histogram."""
+def _order_statistics(df, c, n, pos, lo_hi, vmin, vmax, attempt: int = 0, *, max_candidates: int = 100_000,
+                      accuracy: int = DEFAULT_ACCURACY):
+    """x[i] and x[i_hi] for every target, from a bracketed value histogram.
+
+    The histogram fetch is bounded by ``max_candidates`` values per target.  If
+    a bracket holds more distinct values than that (a near-unique column over
+    very many rows), the brackets are narrowed with ``percentile_approx`` over
+    the rows inside them and the pass repeats, so each round shrinks the
+    candidate set by about the approximation's accuracy factor.
+    """
     col = F.col(c)
     entries = []
     for t, (lo, hi) in enumerate(lo_hi):
@@ -235,13 +246,20 @@ def _order_statistics(df, c, n, pos, lo_hi, vmin, vmax, attempt: int = 0):
             F.when(col < F.lit(lo), F.struct(F.lit(t).alias("t"), F.lit(None).cast(df.schema[c].dataType).alias("v")))
             .when(col <= F.lit(hi), F.struct(F.lit(t).alias("t"), col.alias("v")))
         )
+    limit = max_candidates * len(lo_hi) + len(lo_hi)
     hist = (
         df.select(F.explode(F.array(*entries)).alias("e"))
         .where(F.col("e").isNotNull())
         .groupBy(F.col("e.t").alias("t"), F.col("e.v").alias("v"))
         .count()
+        .limit(limit + 1)
         .collect()
     )
+    if len(hist) > limit:
+        return _order_statistics(
+            df, c, n, pos, _narrow(df, c, pos, lo_hi, accuracy), vmin, vmax, attempt,
+            max_candidates=max_candidates, accuracy=accuracy,
+        )
     below = {t: 0 for t in range(len(lo_hi))}
     values: dict[int, list[tuple[Any, int]]] = {t: [] for t in range(len(lo_hi))}
     for row in hist:
@@ -273,10 +291,30 @@ def _order_statistics(df, c, n, pos, lo_hi, vmin, vmax, attempt: int = 0):
             raise RuntimeError(f"could not bracket the quantiles of {c}")
         # Widen to the whole range for the targets the approximation missed.
         wide = [(vmin, vmax) if t in retry else lo_hi[t] for t in range(len(lo_hi))]
-        return _order_statistics(df, c, n, pos, wide, vmin, vmax, attempt + 1)
+        return _order_statistics(df, c, n, pos, wide, vmin, vmax, attempt + 1,
+                                 max_candidates=max_candidates, accuracy=accuracy)
     return out
 
 
+def _narrow(df, c, pos, lo_hi, accuracy):
+    """Tighter brackets: approximate quantiles of the rows inside each bracket."""
+    col = F.col(c)
+    counts = df.agg(
+        *[F.count_if(col < F.lit(lo)).alias(f"b{t}") for t, (lo, _) in enumerate(lo_hi)],
+        *[F.count_if((col >= F.lit(lo)) & (col <= F.lit(hi))).alias(f"m{t}") for t, (lo, hi) in enumerate(lo_hi)],
+    ).first()
+    aggs = []
+    margin = 2.0 / accuracy
+    for t, ((lo, hi), (i, i_hi, _f)) in enumerate(zip(lo_hi, pos)):
+        m = max(counts[f"m{t}"], 1)
+        q_lo = min(max((i - counts[f"b{t}"]) / m - margin, 0.0), 1.0)
+        q_hi = min(max((i_hi + 1 - counts[f"b{t}"]) / m + margin, 0.0), 1.0)
+        inside = F.when((col >= F.lit(lo)) & (col <= F.lit(hi)), col)
+        aggs.append(F.percentile_approx(inside, [q_lo, q_hi], accuracy).alias(f"q{t}"))
+    row = df.agg(*aggs).first()
+    return [(row[f"q{t}"][0], row[f"q{t}"][1]) for t in range(len(lo_hi))]
+
+
 def approx_quantiles(
     df: DataFrame,
     columns: Sequence[str],
