@@ -25,9 +25,15 @@ from tillroll.sources.csv_exports import read_transactions_csv as parse_csv
 from tillroll.streaming import csv_stream, feed_stream
 
 
+# Version of the output and checkpoint layout; a change that makes old stream
+# checkpoints or job tables unreadable moves to a new version folder.
+LAYOUT = "v1"
+
+
 def _out(spark: SparkSession, job: str, folder: str) -> str:
+    """Output folder of ``job`` for one input folder, below the shared checkpoint folder."""
     tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return scratch_path(spark, job, tag)
+    return scratch_path(spark, LAYOUT, job, tag)
 
 
 def _raw(spark, folder) -> DataFrame:

@@ -37,6 +37,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,10 +69,14 @@ def _first_delivery(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.
         for _ in batches:
             pass
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values(["received_at", "batch_id"], kind="stable").head(1)
+    frames = list(batches)
+    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    if len(rows) > 1:
+        # Earliest by (received_at, batch_id); numpy's lexsort sorts by the last key first.
+        order = np.lexsort((rows["batch_id"].to_numpy(), rows["received_at"].to_numpy()))
+        rows = rows.iloc[order[:1]]
     state.update((True,))
-    yield first[FEED_COLUMNS]
+    yield rows
 
 
 # The state function runs in Python workers; ship this module's code with it so
