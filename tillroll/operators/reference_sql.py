@@ -193,6 +193,9 @@ SELECT CustomerID, Recency, Frequency, m_u / 10000.0 AS Monetary, R_score, F_sco
 
 _ROUND2 = "CAST(round(CAST({x} AS DECIMAL(38,6)), 2) AS DOUBLE)"
 
+RFM_METRICS = f"""WITH {CLEAN_STEPS}, {_FEATURES}, {_SCORED}
+SELECT CustomerID, Recency, Frequency, m_u / 10000.0 AS Monetary FROM scored"""
+
 RFM_SUMMARY = f"""WITH {CLEAN_STEPS}, {_FEATURES}, {_SCORED}
 SELECT 'Recency' AS metric, {_ROUND2.format(x="avg(Recency)")} AS mean, CAST(min(Recency) AS DOUBLE) AS min,
        CAST(max(Recency) AS DOUBLE) AS max, count(*) AS customers FROM scored
@@ -341,6 +344,7 @@ STATEMENTS: dict[str, str] = {
     "rfm_scores": RFM_SCORES,
     "rfm_job": RFM_SCORES,
     "rfm_records": RFM_RECORDS,
+    "rfm_metrics": RFM_METRICS,
     "rfm_summary": RFM_SUMMARY,
     "score_pair_groups": SCORE_PAIR_GROUPS,
     "named_score_segments": NAMED_SCORE_SEGMENTS,

@@ -144,6 +144,11 @@ def rfm_scores_approx(clean: DataFrame, as_of: _dt.datetime | str = AS_OF, accur
     )
 
 
+def rfm_metrics(rfm: DataFrame) -> DataFrame:
+    """The three metrics per customer, without scores (input to custom segmentations)."""
+    return rfm.select("CustomerID", *METRICS)
+
+
 def rfm_records(rfm: DataFrame) -> DataFrame:
     """Customer section of the dashboard: metrics and the three scores."""
     return rfm.select("CustomerID", *METRICS, "R_score", "F_score", "M_score")

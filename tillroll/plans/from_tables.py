@@ -220,6 +220,16 @@ def saved_rfm_table(spark, folder):
     )
 
 
+def read_rfm_csv(spark, folder):
+    """The saved RFM table of this folder's lines, written as CSV and read back typed."""
+    saved_rfm_table(spark, folder)
+    return tables.read_rfm_csv(spark, _out(spark, "saved_rfm_table", folder))
+
+
+def rfm_metrics(spark, folder):
+    return rfm.rfm_metrics(rfm_scores(spark, folder))
+
+
 def quartile_score(spark, folder):
     return rfm.quartile_score(tables.rfm_snapshot(spark, folder))
 
@@ -268,6 +278,13 @@ def sales_by_category(spark, folder):
     return dashboard.sales_by_category(_clean(spark, folder))
 
 
+def dashboard_bundle(spark, folder):
+    """The nested dashboard record, written as JSON and read back."""
+    bundle = dashboard.dashboard_bundle(_clean(spark, folder))
+    path = sinks.write_json(bundle.coalesce(1), _out(spark, "dashboard_bundle", folder))
+    return spark.read.schema(bundle.schema).json(path)
+
+
 def country_month_rollup(spark, folder):
     return dashboard.country_month_rollup(_clean(spark, folder))
 

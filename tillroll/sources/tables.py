@@ -43,3 +43,21 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     if fs.getFileStatus(hpath).isFile():
         return str(hpath.getParent().toString()), hpath.getName()
     return path, None
+
+
+def read_rfm_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A saved RFM table (CSV folder with header) back as typed rows.
+
+    Numbers come back as doubles and scores as longs, the layout of the saved
+    snapshot table, so the result can feed clustering directly; empty fields
+    are missing values.
+    """
+    from tillroll.schemas import SNAPSHOT_SCHEMA
+
+    return (
+        spark.read.schema(SNAPSHOT_SCHEMA)
+        .option("header", True)
+        .option("escape", '"')
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
