@@ -264,11 +264,12 @@ def quartile_score(snapshot: DataFrame) -> DataFrame:
     """Rescore a saved table's Recency, Frequency and Monetary into 1-to-4 scores.
 
     Missing, NaN and infinite values get a null score and take no part in the
-    edges.  Doubles are compared as the exact decimals they print as.
+    edges.  Doubles are compared as the exact decimals they print as (six
+    places; magnitudes beyond 1e32 count as missing).
     """
-    dec = T.DecimalType(38, 10)
+    dec = T.DecimalType(38, 6)
     metrics = snapshot.select(
-        "CustomerID", *[finite_or_null(F.col(m)).cast(dec).alias(m) for m in METRICS]
+        "CustomerID", *[finite_or_null(F.col(m)).try_cast(dec).alias(m) for m in METRICS]
     ).persist(StorageLevel.MEMORY_AND_DISK)
     return score_metrics(metrics).select("CustomerID", "R_score", "F_score", "M_score", "RFM_Score")
 
