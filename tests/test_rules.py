@@ -217,3 +217,13 @@ def test_bracketed_quantiles_narrow_when_brackets_are_wide(spark):
     )
     i, i_hi, _ = pos[0]
     assert stats[0] == (s[i], s[i_hi])
+
+
+def test_pair_histogram_fences_equal_pass_by_pass(spark, odd):
+    raw = spark.read.parquet(f"{odd}/invoice_lines.parquet")
+    prepared = cleaning.run_cleaning(raw).prepared
+    fast = cleaning.outlier_fences(prepared)
+    slow = cleaning.outlier_fences(prepared, max_pairs=0)
+    assert [(f.column, f.lower, f.upper, f.rows_in) for f in fast] == [
+        (f.column, f.lower, f.upper, f.rows_in) for f in slow
+    ]

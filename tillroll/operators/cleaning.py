@@ -147,14 +147,48 @@ def _fence(column: str, q1: Any, q3: Any, n: int) -> Fence:
     return Fence(column, q1, q3, q1 - IQR_FACTOR * iqr, q3 + IQR_FACTOR * iqr, n)
 
 
+def _fences_from_pairs(pairs: list[tuple[int, Decimal, int]]) -> list[Fence]:
+    """All three passes from (Quantity, UnitPrice, lines) counts; TotalAmount is their product."""
+    from tillroll.operators.quantiles import _from_histogram, _frac
+
+    probs = [_frac("0.25"), _frac("0.75")]
+    rows = [(q, p, q * p, n) for q, p, n in pairs]
+    fences = []
+    for idx, column in enumerate(OUTLIER_COLUMNS):
+        hist: dict = {}
+        for r in rows:
+            hist[r[idx]] = hist.get(r[idx], 0) + r[3]
+        qs = _from_histogram(sorted(hist.items()), probs)
+        fence = _fence(column, qs.quantiles[0], qs.quantiles[1], qs.n)
+        fences.append(fence)
+        if qs.n:
+            rows = [r for r in rows if fence.lower <= r[idx] <= fence.upper]
+    return fences
+
+
 def outlier_fences(
     df: DataFrame,
     columns: Sequence[str] = OUTLIER_COLUMNS,
     *,
     approximate: bool = False,
     accuracy: int | None = None,
+    max_pairs: int = 200_000,
 ) -> list[Fence]:
-    """Fences of successive IQR passes; each pass sees only the previous survivors."""
+    """Fences of successive IQR passes; each pass sees only the previous survivors.
+
+    For the standard three passes, the (Quantity, UnitPrice) pair counts decide
+    all of them (TotalAmount is their product), so when the distinct pairs are
+    few - a catalogue's prices times order sizes - one bounded fetch replaces
+    three dependent passes.  Otherwise each pass takes its own exact quantiles.
+    """
+    if not approximate and tuple(columns) == OUTLIER_COLUMNS:
+        counted = (
+            df.groupBy("Quantity", "UnitPrice").count().limit(max_pairs + 1).collect()
+        )
+        if len(counted) <= max_pairs:
+            return _fences_from_pairs(
+                [(r["Quantity"], Decimal(r["UnitPrice"]), r["count"]) for r in counted]
+            )
     fences: list[Fence] = []
     current = df
     for c in columns:

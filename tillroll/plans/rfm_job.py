@@ -15,6 +15,7 @@ leaves exactly one run's outputs.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -23,7 +24,6 @@ from pyspark.sql import functions as F
 
 from tillroll.config import AS_OF
 from tillroll.operators.cleaning import run_cleaning
-from tillroll.operators.customers import customer_features_exact
 from tillroll.operators.dashboard import dashboard_bundle
 from tillroll.operators.quality import quality_report
 from tillroll.operators.rfm import (
@@ -55,12 +55,21 @@ def score_lines(lines: DataFrame, as_of: _dt.datetime | str = AS_OF) -> tuple[Da
 
 
 def write_rfm_outputs(clean: DataFrame, scored: DataFrame, rfm: DataFrame, output_dir: str) -> dict[str, str]:
+    """Write the four outputs as concurrent Spark jobs (they share only cached inputs).
+
+    Each write replaces its own folder; a failure in any of them is raised.
+    """
     base = output_dir.rstrip("/")
     paths = {name: f"{base}/{name}" for name in OUTPUTS}
-    sinks.write_csv(saved_rfm_table(scored), paths["customer_segments"])
-    sinks.write_json(dashboard_bundle(clean).coalesce(1), paths["dashboard"])
-    sinks.write_json(rfm_records(rfm), paths["rfm_records"])
-    sinks.write_json(quality_report(rfm).coalesce(1), paths["data_quality_report"])
+    writes = [
+        lambda: sinks.write_csv(saved_rfm_table(scored), paths["customer_segments"]),
+        lambda: sinks.write_json(dashboard_bundle(clean).coalesce(1), paths["dashboard"]),
+        lambda: sinks.write_json(rfm_records(rfm), paths["rfm_records"]),
+        lambda: sinks.write_json(quality_report(rfm).coalesce(1), paths["data_quality_report"]),
+    ]
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
     return paths
 
 
@@ -141,7 +150,6 @@ def rfm_migration(snapshot: DataFrame, fresh_rfm: DataFrame) -> DataFrame:
         F.when(
             ~F.isnan("Monetary") & (F.abs("Monetary") != F.lit(float("inf"))), F.col("Monetary")
         ).alias("old_m"),
-        F.lit(True).alias("_old"),
     )
     new = fresh_rfm.select(
         "CustomerID", F.col("RFM_Score").alias("new_code"), F.col("Monetary").alias("new_m")
