@@ -437,7 +437,9 @@ def grouped_exact_quantiles(
         for g, vals in per.items():
             out_fast.setdefault(g, {})[c] = _from_histogram(sorted(vals, key=lambda vc: vc[0]), fracs)
     if not slow:
-        groups = df.select(group).distinct().collect()
+        groups = df.select(group).distinct().limit(max_groups + 1).collect()
+        if len(groups) > max_groups:
+            raise ValueError(f"more than max_groups={max_groups} groups")
         empty = ColumnQuantiles(0, None, None, tuple(None for _ in fracs))
         return {r[group]: {c: out_fast.get(r[group], {}).get(c, empty) for c in columns} for r in groups}
     columns = slow
@@ -453,9 +455,9 @@ def grouped_exact_quantiles(
             F.max(c).alias(f"max__{c}"),
             F.percentile_approx(c, bracket_ps, accuracy).alias(f"br__{c}"),
         ]
-    firsts = df.groupBy(group).agg(*aggs).collect()
+    firsts = df.groupBy(group).agg(*aggs).limit(max_groups + 1).collect()
     if len(firsts) > max_groups:
-        raise ValueError(f"{len(firsts)} groups exceed max_groups={max_groups}")
+        raise ValueError(f"more than max_groups={max_groups} groups")
     spark = df.sparkSession
     out: dict[Any, dict[str, ColumnQuantiles]] = {r[group]: dict(out_fast.get(r[group], {})) for r in firsts}
     for c in columns:
