@@ -32,9 +32,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from decimal import Decimal
+from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
+from fractions import Fraction
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -147,22 +151,50 @@ def _fence(column: str, q1: Any, q3: Any, n: int) -> Fence:
     return Fence(column, q1, q3, q1 - IQR_FACTOR * iqr, q3 + IQR_FACTOR * iqr, n)
 
 
-def _fences_from_pairs(pairs: list[tuple[int, Decimal, int]]) -> list[Fence]:
-    """All three passes from (Quantity, UnitPrice, lines) counts; TotalAmount is their product."""
-    from tillroll.operators.quantiles import _from_histogram, _frac
-
-    probs = [_frac("0.25"), _frac("0.75")]
-    rows = [(q, p, q * p, n) for q, p, n in pairs]
+def _quartiles_of_counts(values: np.ndarray, counts: np.ndarray) -> tuple[Decimal, Decimal, int]:
+    """Exact Q1 and Q3 (linear interpolation) of integer values with multiplicities."""
+    order = np.argsort(values, kind="stable")
+    v, c = values[order], counts[order]
+    cum = np.cumsum(c)
+    n = int(cum[-1])
+    out = []
+    for p in (Fraction(1, 4), Fraction(3, 4)):
+        pos = (n - 1) * p
+        i = int(pos)
+        f = pos - i
+        lo = int(v[np.searchsorted(cum, i, side="right")])
+        hi = int(v[np.searchsorted(cum, min(i + 1, n - 1), side="right")])
+        out.append(Decimal(lo) + Decimal(f.numerator) / Decimal(f.denominator) * Decimal(hi - lo))
+    return out[0], out[1], n
+
+
+def _fences_from_pairs(pairs: pa.Table) -> list[Fence] | None:
+    """All three passes from (Quantity, UnitPrice, lines) counts; TotalAmount is their product.
+
+    Prices are taken in exact ten-thousandths, so every value is an integer and
+    the quartiles and fences are exact.
+    """
+    qty = np.asarray(pairs.column("Quantity").to_numpy(), dtype=np.int64)
+    price_u = np.array([int(d.scaleb(4)) for d in pairs.column("UnitPrice").to_pylist()], dtype=np.int64)
+    count = np.asarray(pairs.column("count").to_numpy(), dtype=np.int64)
+    if int(np.abs(qty).max()) * int(np.abs(price_u).max()) >= 2**62:
+        return None  # amounts could overflow 64-bit units; use the pass-by-pass route
+    columns = {"Quantity": (qty, 0), "UnitPrice": (price_u, 4), "TotalAmount": (qty * price_u, 4)}
+    keep = np.ones(len(qty), dtype=bool)
     fences = []
-    for idx, column in enumerate(OUTLIER_COLUMNS):
-        hist: dict = {}
-        for r in rows:
-            hist[r[idx]] = hist.get(r[idx], 0) + r[3]
-        qs = _from_histogram(sorted(hist.items()), probs)
-        fence = _fence(column, qs.quantiles[0], qs.quantiles[1], qs.n)
+    for column in OUTLIER_COLUMNS:
+        values, scale = columns[column]
+        if not keep.any():
+            fences.append(_fence(column, None, None, 0))
+            continue
+        q1, q3, n = _quartiles_of_counts(values[keep], count[keep])
+        unit = Decimal(1).scaleb(-scale)
+        fence = _fence(column, q1 * unit, q3 * unit, n)
         fences.append(fence)
-        if qs.n:
-            rows = [r for r in rows if fence.lower <= r[idx] <= fence.upper]
+        # Integer values inside inclusive decimal bounds: ceil(lower) <= x <= floor(upper).
+        lowest = int(fence.lower.scaleb(scale).to_integral_value(rounding=ROUND_CEILING))
+        highest = int(fence.upper.scaleb(scale).to_integral_value(rounding=ROUND_FLOOR))
+        keep &= (values >= lowest) & (values <= highest)
     return fences
 
 
@@ -182,13 +214,11 @@ def outlier_fences(
     three dependent passes.  Otherwise each pass takes its own exact quantiles.
     """
     if not approximate and tuple(columns) == OUTLIER_COLUMNS:
-        counted = (
-            df.groupBy("Quantity", "UnitPrice").count().limit(max_pairs + 1).collect()
-        )
-        if len(counted) <= max_pairs:
-            return _fences_from_pairs(
-                [(r["Quantity"], Decimal(r["UnitPrice"]), r["count"]) for r in counted]
-            )
+        counted = df.groupBy("Quantity", "UnitPrice").count().limit(max_pairs + 1).toArrow()
+        if 0 < counted.num_rows <= max_pairs:
+            fences = _fences_from_pairs(counted)
+            if fences is not None:
+                return fences
     fences: list[Fence] = []
     current = df
     for c in columns:
