@@ -227,3 +227,19 @@ def test_pair_histogram_fences_equal_pass_by_pass(spark, odd):
     assert [(f.column, f.lower, f.upper, f.rows_in) for f in fast] == [
         (f.column, f.lower, f.upper, f.rows_in) for f in slow
     ]
+
+
+@pytest.mark.parametrize("max_histogram", [500_000, 50, 0])
+def test_grouped_quantiles_match_per_group_brute_force(spark, max_histogram):
+    rng = random.Random(5)
+    days = [dt.datetime(2023, m, 1) for m in (1, 2, 3)]
+    rows = [(days[i % 3], rng.randint(0, 10_000 if i % 2 else 30)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g timestamp_ntz, x bigint")
+    got = quantiles.grouped_exact_quantiles(df, "g", ["x"], max_histogram=max_histogram)
+    for day in days:
+        s = sorted(x for g, x in rows if g == day)
+        for p, q in zip((0.25, 0.5, 0.75), got[day]["x"].quantiles):
+            pos = (len(s) - 1) * p
+            i = math.floor(pos)
+            want = s[i] + (pos - i) * (s[min(i + 1, len(s) - 1)] - s[i])
+            assert float(q) == pytest.approx(want)

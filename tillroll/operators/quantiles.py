@@ -400,6 +400,13 @@ def decimal_literal(v: Decimal | int | float) -> Column:
     return _lit(Decimal(v) if isinstance(v, int) else v)
 
 
+def _group_lit(value: Any, dtype: T.DataType) -> Column:
+    """A literal of the group column's own type (zone-less times stay zone-less)."""
+    if isinstance(dtype, (T.TimestampNTZType, T.DateType)):
+        return F.lit(str(value)).cast(dtype)
+    return F.lit(value).cast(dtype)
+
+
 def grouped_exact_quantiles(
     df: DataFrame,
     group: str,
@@ -488,8 +495,16 @@ def grouped_exact_quantiles(
                 .where(F.col("_x") <= F.col("_hi"))
                 .groupBy("_g", "_t", F.when(F.col("_x") >= F.col("_lo"), F.col("_x")).alias("_v"))
                 .count()
+                .limit(max_histogram + 1)
                 .collect()
             )
+            if len(counted) > max_histogram:
+                # Brackets too wide to fetch: answer each group on its own, which
+                # narrows its brackets as needed.
+                for r in firsts:
+                    sub = df.where(F.col(group) == _group_lit(r[group], df.schema[group].dataType))
+                    out[r[group]][c] = exact_quantiles(sub, [c], probs, accuracy=accuracy)[c]
+                continue
             for row in counted:
                 key = (row["_g"], row["_t"])
                 below, vals = hist.get(key, (0, []))
@@ -510,7 +525,7 @@ def grouped_exact_quantiles(
                 inside = sum(cnt for _, cnt in vals)
                 if below > i or below + inside < i_hi + 1:
                     # The approximation missed; fall back to this group alone.
-                    sub = df.where(F.col(group) == F.lit(g))
+                    sub = df.where(F.col(group) == _group_lit(g, df.schema[group].dataType))
                     qs = list(exact_quantiles(sub, [c], probs, accuracy=accuracy)[c].quantiles)
                     break
                 found = []
