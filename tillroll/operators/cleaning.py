@@ -270,7 +270,7 @@ def _invoice_totals(df: DataFrame, with_unique: bool) -> DataFrame:
 
 def items_per_invoice(df: DataFrame) -> DataFrame:
     """ItemsPerTransaction: sum of Quantity over the rows of the same invoice."""
-    return df.join(_invoice_totals(df, with_unique=False), "InvoiceNo").select(
+    return df.join(_invoice_totals(df, with_unique=False), "InvoiceNo", "left").select(
         *df.columns, "ItemsPerTransaction"
     )
 
@@ -283,13 +283,18 @@ def unique_items_per_invoice(df: DataFrame) -> DataFrame:
         .groupBy("InvoiceNo")
         .agg(F.count("*").alias("UniqueItemsPerTransaction"))
     )
-    return df.join(unique, "InvoiceNo").select(*df.columns, "UniqueItemsPerTransaction")
+    return df.join(unique, "InvoiceNo", "left").select(*df.columns, "UniqueItemsPerTransaction")
 
 
 def invoice_features(df: DataFrame) -> DataFrame:
-    """Steps 12 and 13 in one pass: both invoice measures joined back once."""
+    """Steps 12 and 13 in one pass: both invoice measures joined back once.
+
+    Every line's invoice has totals, so a left join keeps exactly the lines;
+    unlike an inner join it lets Catalyst drop the whole branch when a later
+    query does not use the two invoice columns.
+    """
     totals = _invoice_totals(df, with_unique=True)
-    return df.join(totals, "InvoiceNo").select(
+    return df.join(totals, "InvoiceNo", "left").select(
         *df.columns, "ItemsPerTransaction", "UniqueItemsPerTransaction"
     )
 
