@@ -243,3 +243,17 @@ def test_grouped_quantiles_match_per_group_brute_force(spark, max_histogram):
             i = math.floor(pos)
             want = s[i] + (pos - i) * (s[min(i + 1, len(s) - 1)] - s[i])
             assert float(q) == pytest.approx(want)
+
+
+def test_dates_are_parsed_only_after_cancellations(spark):
+    good = [_line(inv=str(i), qty=i + 1) for i in range(6)]
+    # A made-up cancelled line with a malformed date: dropped before parsing.
+    cancelled = _line(inv="C99", date="not a date")
+    run = cleaning.run_cleaning(_lines(spark, good + [cancelled]))
+    assert run.clean.count() > 0
+    audit = {r.step: r.rows_removed for r in cleaning.cleaning_audit(_lines(spark, good + [cancelled]), run).collect()}
+    assert audit["cancellations"] == 1
+    # A malformed date on a kept (even non-positive) line fails the job.
+    bad = _line(inv="7", qty=-1, date="not a date")
+    with pytest.raises(Exception):
+        cleaning.run_cleaning(_lines(spark, good + [bad])).clean.count()

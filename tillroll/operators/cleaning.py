@@ -55,6 +55,8 @@ from tillroll.operators.quantiles import approx_quantiles, decimal_literal, exac
 from tillroll.schemas import AMOUNT, CALENDAR_COLUMNS, PRICE, RAW_COLUMNS, require_columns
 
 OUTLIER_COLUMNS = ("Quantity", "UnitPrice", "TotalAmount")
+# Stage flags of de-duplicated lines: kept so far, cancelled, non-positive.
+STAGE_KEPT, STAGE_CANCELLED, STAGE_NONPOSITIVE = 0, 1, 2
 IQR_FACTOR = Decimal("1.5")
 
 
@@ -314,7 +316,7 @@ class CleaningRun:
     """The clean lines plus what the run learned on the way (for audits)."""
 
     raw: DataFrame
-    deduplicated: DataFrame
+    staged: DataFrame
     prepared: DataFrame
     fences: list[Fence]
     clean: DataFrame
@@ -362,18 +364,25 @@ def run_cleaning(
     require_columns(raw, RAW_COLUMNS, "invoice lines")
     raw = raw.select(*RAW_COLUMNS)
     dedup = prepare_lines(spread_input(raw))
-    prepared = (
-        dedup.transform(drop_cancellations)
-        .transform(parse_invoice_date)
-        .transform(calendar_features)
-        .transform(drop_nonpositive)
-        .transform(line_amount)
+    # Steps 4 to 8 as flags rather than filters, so the cached rows also answer
+    # the audit's counts.  Dates are parsed for every line that survives the
+    # cancellation step, exactly where the step order parses them.
+    stage = (
+        F.when(is_cancellation(F.col("InvoiceNo")), F.lit(STAGE_CANCELLED))
+        .when(~_positive(), F.lit(STAGE_NONPOSITIVE))
+        .otherwise(F.lit(STAGE_KEPT))
     )
+    staged = dedup.withColumn("_stage", stage).withColumn(
+        "InvoiceDate",
+        F.when(F.col("_stage") != STAGE_CANCELLED, parse_invoice_time(F.col("InvoiceDate"))),
+    )
+    staged = staged.transform(calendar_features).transform(line_amount)
     persisted = []
     if persist:
-        # The three outlier passes and the final filter all read these rows.
-        prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
-        persisted.append(prepared)
+        # The three outlier passes, the final filter and the audit all read these rows.
+        staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
+        persisted.append(staged)
+    prepared = staged.where(F.col("_stage") == STAGE_KEPT).drop("_stage")
     fences = outlier_fences(prepared, approximate=approximate)
     clean = (
         apply_fences(prepared, fences)
@@ -381,7 +390,7 @@ def run_cleaning(
         .transform(product_category)
         .transform(invoice_features)
     )
-    return CleaningRun(raw, dedup, prepared, fences, clean, persisted)
+    return CleaningRun(raw, staged, prepared, fences, clean, persisted)
 
 
 def clean_lines(raw: DataFrame, *, approximate: bool = False) -> DataFrame:
@@ -418,11 +427,10 @@ def cleaning_audit(raw: DataFrame, run: CleaningRun | None = None) -> DataFrame:
         F.count_if(_complete()).alias("complete"),
     ).first()
     complete = raw_counts["complete"]
-    ded = run.deduplicated
-    dc = ded.agg(
+    dc = run.staged.agg(
         F.count("*").alias("dedup"),
-        F.count_if(~is_cancellation(F.col("InvoiceNo"))).alias("kept_cancel"),
-        F.count_if(~is_cancellation(F.col("InvoiceNo")) & _positive()).alias("kept_positive"),
+        F.count_if(F.col("_stage") != STAGE_CANCELLED).alias("kept_cancel"),
+        F.count_if(F.col("_stage") == STAGE_KEPT).alias("kept_positive"),
     ).first()
     after = [raw_counts["raw"], complete, dc["dedup"], dc["kept_cancel"], dc["kept_positive"]]
     # Each outlier pass's input size is known from its quantiles; the last
