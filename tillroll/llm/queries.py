@@ -12,6 +12,7 @@ from tillroll.config import scratch_path
 from tillroll.llm import bpe, language, token_files
 from tillroll.llm import personal_data as pii
 from tillroll.llm.exact_dedup import exact_duplicates
+from tillroll.llm.line_dedup import without_repeated_lines
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.quality import quality_verdicts
 from tillroll.llm.simhash import near_duplicates
@@ -103,3 +104,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences of 2,048 words."""
     return pack_documents(_documents(spark, folder), capacity=2048)
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that are similar to an earlier line of the table."""
+    return without_repeated_lines(_documents(spark, folder), percent=80)
