@@ -1,10 +1,10 @@
 """Near-duplicate lines by an exact set-similarity join.
 
 A line is the set of its words.  Its words are ordered by rarity; two lines whose sets
-have a Jaccard similarity of at least the threshold must share one of their rarest
-words, so only a short prefix of each set is joined.  Position, length and a 64-bit
-signature of the set rule out most candidates without losing any match, and the
-similarity of the others is computed from the whole lines.
+have a Jaccard similarity of at least the threshold must share some of their rarest words, so only a
+short prefix of each set is joined.  Position, length and a signature of the set rule
+out most candidates without losing any match, and the similarity of the others is
+computed from the whole lines.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from tillroll.config import scratch_path
 _SPACE = r"[\x20\x09-\x0D]+"
 #: Word counts are kept by hash bucket; the table has this fixed size.
 BUCKETS = 1 << 16
+#: Common words that a candidate pair must have in its prefixes, if the sets are that large.
+SHARED = 2
 #: A word's order: its rarity class in the highest byte, then its hash.
 _HASH_BITS = 56
 
@@ -52,10 +54,18 @@ def _ranked(line: Column, classes: Column) -> Column:
     )
 
 
-def _mark(signature: Column, word: Column) -> Column:
-    """The signature with the word's bit set."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))
-    return signature.bitwiseOR(bit)
+def _signature(half: int) -> Column:
+    """One of two 64-bit parities: each word flips one bit of one of them.
+
+    Two sets differ in at least as many words as their signatures in bits.
+    """
+
+    def flip(bits: Column, word: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))
+        own = F.shiftright(word, 6).bitwiseAND(1) == half
+        return bits.bitwiseXOR(F.when(own, bit).otherwise(0))
+
+    return F.aggregate("ranked", F.lit(0).cast("long"), flip)
 
 
 def _overlap(x: Column, y: Column, percent: int) -> Column:
@@ -84,35 +94,42 @@ def repeated_lines(
             "line",
             size.alias("size"),
             F.xxhash64("ranked").alias("words"),
-            F.aggregate("ranked", F.lit(0).cast("long"), _mark).alias("signature"),
-            F.slice("ranked", 1, size - F.ceil(size * percent / 100).cast("int") + 1).alias("prefix"),
+            _signature(0).alias("even"),
+            _signature(1).alias("odd"),
+            F.slice("ranked", 1, size - F.ceil(size * percent / 100).cast("int") + SHARED).alias("prefix"),
         )
         .write.parquet(path)
     )
     lines = docs.sparkSession.read.parquet(path).where("size > 0")
     firsts = (
         lines.groupBy("words", "size")
-        .agg(F.min(F.struct("id", "line", "signature", "prefix")).alias("first"))
+        .agg(F.min(F.struct("id", "line", "even", "odd", "prefix")).alias("first"))
         .select("size", "first.*")
     )
-    entries = firsts.select("id", "line", "size", "signature", F.posexplode("prefix").alias("place", "word"))
-    x, y = entries.alias("x"), entries.alias("y")
-    sizes, common = F.col("x.size") + F.col("y.size"), _overlap(F.col("x.size"), F.col("y.size"), percent)
-    differing = F.bit_count(F.col("x.signature").bitwiseXOR(F.col("y.signature")))
+    entries = firsts.select("id", "line", "size", "even", "odd", F.posexplode("prefix").alias("place", "word"))
+    # The smaller set of a pair shares more of its words, so a shorter prefix is enough.
+    short = entries.where(F.col("place") < F.col("size") - _overlap(F.col("size"), F.col("size"), percent) + SHARED)
+    x, y = short.alias("x"), entries.alias("y")
+    common = _overlap(F.col("x.size"), F.col("y.size"), percent)
+    differing = sum(F.bit_count(F.col(f"x.{half}").bitwiseXOR(F.col(f"y.{half}"))) for half in ("even", "odd"))
     left = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    x_first = (F.col("x.id") < F.col("y.id")) | (F.col("x.id") == F.col("y.id")) & (F.col("x.line") < F.col("y.line"))
     possible = (
         (F.col("x.word") == F.col("y.word"))
-        & (differing <= sizes - 2 * common)
-        & ((F.col("x.id") < F.col("y.id")) | (F.col("x.id") == F.col("y.id")) & (F.col("x.line") < F.col("y.line")))
-        & (100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
+        & (differing <= F.col("x.size") + F.col("y.size") - 2 * common)
+        & ((F.col("x.size") < F.col("y.size")) | (F.col("x.size") == F.col("y.size")) & x_first)
+        & (100 * F.col("x.size") >= percent * F.col("y.size"))
         & (left >= common - F.least("x.place", "y.place"))
     )
+    at = [F.struct(f"{side}.id", f"{side}.line") for side in "xy"]
     pairs = (
         x.join(y, possible)
-        .select(F.struct("x.id", "x.line").alias("earlier"), F.struct("y.id", "y.line").alias("later"))
-        .distinct()
+        .groupBy(F.least(*at).alias("earlier"), F.greatest(*at).alias("later"))
+        .agg(F.count("*").alias("found"), F.first(common).alias("common"))
+        .where(F.col("found") >= F.least("common", F.lit(SHARED)))
+        .select("earlier", "later")
+        .checkpoint()
     )
-
     asked = pairs.select(F.explode(F.array("earlier", "later")).alias("at")).distinct()
     sets = asked.join(text, F.col("at.id") == F.col("id")).select(
         "at", F.array_distinct(_words(F.get(F.split("text", "\n"), F.col("at.line")))).alias("set")
