@@ -2,6 +2,7 @@
 
 from tillroll.functions.calendar import calendar_columns, parse_invoice_time
 from tillroll.functions.numeric import (
+    exact_quotient,
     fixed_decimal_text,
     round_half_away,
     whole_number_text,
@@ -20,6 +21,7 @@ __all__ = [
     "DAY_NAMES",
     "calendar_columns",
     "category_of",
+    "exact_quotient",
     "fixed_decimal_text",
     "is_cancellation",
     "normalize_country_text",

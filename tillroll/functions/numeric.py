@@ -17,6 +17,11 @@ def round_half_away(c: Column, places: int, as_decimal: T.DecimalType | None = N
     return F.round(dec, places).cast("double")
 
 
+def exact_quotient(amount: Column, count: Column) -> Column:
+    """Money divided by a count, to fifteen decimal places (plain division keeps six)."""
+    return amount.cast(T.DecimalType(24, 4)) / count.cast(T.DecimalType(10, 0))
+
+
 def whole_number_text(c: Column) -> Column:
     """Plain integer digits ('-' for negatives, no separators); null becomes ''."""
     return F.coalesce(c.cast(T.DecimalType(38, 0)).cast("string"), F.lit(""))

@@ -31,7 +31,7 @@ passes and the final filter each read them.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
 from fractions import Fraction
 from typing import Any
@@ -39,7 +39,6 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -320,11 +319,6 @@ class CleaningRun:
     prepared: DataFrame
     fences: list[Fence]
     clean: DataFrame
-    persisted: list[DataFrame] = field(default_factory=list)
-
-    def unpersist(self) -> None:
-        for df in self.persisted:
-            df.unpersist()
 
 
 def spread_input(df: DataFrame) -> DataFrame:
@@ -358,7 +352,6 @@ def run_cleaning(
     raw: DataFrame,
     *,
     approximate: bool = False,
-    persist: bool = True,
 ) -> CleaningRun:
     """Clean raw invoice lines; returns the clean table with the fences used."""
     require_columns(raw, RAW_COLUMNS, "invoice lines")
@@ -377,11 +370,9 @@ def run_cleaning(
         F.when(F.col("_stage") != STAGE_CANCELLED, parse_invoice_time(F.col("InvoiceDate"))),
     )
     staged = staged.transform(calendar_features).transform(line_amount)
-    persisted = []
-    if persist:
-        # The three outlier passes, the final filter and the audit all read these rows.
-        staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
-        persisted.append(staged)
+    # The three outlier passes, the final filter and the audit all read these rows.  They
+    # are written anew on every run, so a later run over the same path sees new input.
+    staged = staged.checkpoint()
     prepared = staged.where(F.col("_stage") == STAGE_KEPT).drop("_stage")
     fences = outlier_fences(prepared, approximate=approximate)
     clean = (
@@ -390,7 +381,7 @@ def run_cleaning(
         .transform(product_category)
         .transform(invoice_features)
     )
-    return CleaningRun(raw, staged, prepared, fences, clean, persisted)
+    return CleaningRun(raw, staged, prepared, fences, clean)
 
 
 def clean_lines(raw: DataFrame, *, approximate: bool = False) -> DataFrame:
@@ -451,22 +442,16 @@ def cleaning_rejects(raw: DataFrame, run: CleaningRun | None = None) -> DataFram
     """Every raw line the cleaning removes, with the first step that removed it.
 
     Rows keep their raw stored values.  Of k identical complete rows, k - 1 are
-    tagged as duplicates: each row gets a stable id from its scan position, the
-    smallest id of each identical group is the kept copy (found by a combining
-    aggregate, then joined back so a hot group is split by adaptive execution).
+    tagged as duplicates; identical rows are counted before they are shuffled.
     """
     run = run or run_cleaning(raw)
-    lines = run.raw.withColumn("_row", F.monotonically_increasing_id())
-    complete_cond = _complete()
-    missing = lines.where(~complete_cond).select(*RAW_COLUMNS, F.lit("missing_values").alias("reason"))
-
-    complete = lines.where(complete_cond)
-    keepers = complete.groupBy(*RAW_COLUMNS).agg(F.min("_row").alias("_keep"))
-    tagged = complete.join(keepers, RAW_COLUMNS, "inner")
-    duplicates = tagged.where(F.col("_row") != F.col("_keep")).select(
-        *RAW_COLUMNS, F.lit("duplicates").alias("reason")
+    missing = run.raw.where(~_complete()).select(*RAW_COLUMNS, F.lit("missing_values").alias("reason"))
+    firsts = run.raw.where(_complete()).groupBy(*RAW_COLUMNS).agg(F.count("*").alias("_copies"))
+    duplicates = (
+        firsts.where("_copies > 1")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_copies"))))
+        .select(*RAW_COLUMNS, F.lit("duplicates").alias("reason"))
     )
-    firsts = tagged.where(F.col("_row") == F.col("_keep")).select(*RAW_COLUMNS)
 
     # Later steps see the normalized values; carry the raw ones alongside.
     raw_names = {c: f"_raw_{c}" for c in RAW_COLUMNS}

@@ -19,12 +19,13 @@ from __future__ import annotations
 
 import random
 import sys
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -132,10 +133,8 @@ class KMeansRun:
 
 
 def _sample_pool(points: DataFrame, cols: Sequence[str], n: int, size: int, seed: int) -> np.ndarray:
-    fraction = min(1.0, 3.0 * size / max(n, 1))
-    rows = points.select(*cols).sample(fraction=fraction, seed=seed).limit(size).collect()
-    if not rows:
-        rows = points.select(*cols).limit(size).collect()
+    """The points with the smallest hashes: a sample from all points, wherever they are stored."""
+    rows = points.orderBy(F.xxhash64(F.lit(seed), *points.columns)).select(*cols).limit(size).collect()
     return np.array([[float(v) for v in r] for r in rows])
 
 
@@ -292,7 +291,9 @@ def best_runs(runs: Sequence[KMeansRun]) -> dict[int, KMeansRun]:
             best[r.k] = r
     for r in runs:  # fall back to unconverged runs only if nothing converged
         if r.k not in best or (not best[r.k].converged and r.inertia < best[r.k].inertia):
-            best.setdefault(r.k, r)
+            best[r.k] = r
+    for k in sorted(k for k, r in best.items() if not r.converged):
+        warnings.warn(f"k-means with k = {k} did not converge; its best run is used", stacklevel=2)
     return best
 
 
@@ -308,7 +309,7 @@ def scaled_points(snapshot: DataFrame) -> tuple[DataFrame, Scaling]:
     """Imputed, robust-scaled points (cached, since k-means passes over them many times)."""
     imputed = impute_median(snapshot)
     scaling = fit_scaling(imputed)
-    points = spread_points(robust_scale(imputed, scaling)).persist(StorageLevel.MEMORY_AND_DISK)
+    points = spread_points(robust_scale(imputed, scaling)).checkpoint()
     return points, scaling
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions import exact_quotient
 from tillroll.schemas import AMOUNT, require_columns
 
 _DAY_US = 86_400_000_000
@@ -109,7 +110,7 @@ def customer_main_country(clean: DataFrame) -> DataFrame:
 def avg_transaction_value(clean: DataFrame) -> DataFrame:
     """Total spend divided by the number of distinct invoices, not rounded."""
     return clean.groupBy("CustomerID").agg(
-        (_money_sum("TotalAmount") / F.count_distinct("InvoiceNo")).cast("double").alias("Avg_Transaction_Value")
+        (_money_sum("TotalAmount").cast("double") / F.count_distinct("InvoiceNo")).alias("Avg_Transaction_Value")
     )
 
 
@@ -187,7 +188,7 @@ def customer_features_exact(clean: DataFrame) -> DataFrame:
         "Total_Items",
         "Unique_Products",
         "Country",
-        (F.col("Total_Amount") / F.col("Total_Transactions")).alias("Avg_Transaction_Value"),
+        exact_quotient(F.col("Total_Amount"), F.col("Total_Transactions")).alias("Avg_Transaction_Value"),
         "LastPurchaseDate",
         "FirstPurchaseDate",
         whole_days(F.col("FirstPurchaseDate"), F.col("LastPurchaseDate")).alias("Customer_Lifetime_Days"),
@@ -199,6 +200,6 @@ def customer_features(clean: DataFrame) -> DataFrame:
     return customer_features_exact(clean).withColumns(
         {
             "Total_Amount": F.col("Total_Amount").cast("double"),
-            "Avg_Transaction_Value": F.col("Avg_Transaction_Value").cast("double"),
+            "Avg_Transaction_Value": F.col("Total_Amount").cast("double") / F.col("Total_Transactions"),
         }
     )

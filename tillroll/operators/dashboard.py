@@ -10,11 +10,10 @@ bounded by the number of countries, months, weekdays and hours.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import DAY_NAMES
+from tillroll.functions import DAY_NAMES, exact_quotient
 from tillroll.schemas import AMOUNT
 
 
@@ -58,7 +57,7 @@ def _summary_from_facts(facts: DataFrame, products: DataFrame) -> DataFrame:
     invoices = per_invoice.agg(
         F.count("*").alias("total_transactions"),
         F.sum("amount").cast(AMOUNT).alias("total_sales"),
-        F.avg(F.col("amount") / F.col("lines")).cast("decimal(38,10)").alias("average_order_value"),
+        F.avg(exact_quotient(F.col("amount"), F.col("lines"))).alias("average_order_value"),
     )
     customers = facts.agg(F.count_distinct("CustomerID").alias("total_customers"))
     parts = [customers, products, invoices]
@@ -79,7 +78,7 @@ def _summary_from_facts(facts: DataFrame, products: DataFrame) -> DataFrame:
         F.coalesce("total_transactions", F.lit(0)).cast("bigint").alias("total_transactions"),
         F.coalesce(F.col("total_sales"), F.lit(0)).cast("double").alias("total_sales"),
         F.col("average_order_value").cast("double").alias("average_order_value"),
-        F.try_divide(F.col("total_sales"), F.col("total_transactions")).cast("double").alias("mean_invoice_total"),
+        F.try_divide(F.col("total_sales").cast("double"), F.col("total_transactions")).alias("mean_invoice_total"),
     )
 
 
@@ -237,13 +236,13 @@ def _section(df: DataFrame, name: str) -> DataFrame:
 def dashboard_bundle(clean: DataFrame) -> DataFrame:
     """The nested dashboard record: summary, countries and the three time tables.
 
-    Sections are computed from the invoice-grain facts (persisted once) and
+    Sections are computed from the invoice-grain facts (written once) and
     each list is bounded (countries, months, 7 weekdays, 24 hours), so it is
     collected into one record; the per-customer section is published
     separately because it grows with the customers.  The one-row sections are
     combined by a union and a final aggregate rather than joins.
     """
-    facts = invoice_facts(clean).persist(StorageLevel.MEMORY_AND_DISK)
+    facts = invoice_facts(clean).checkpoint()
     parts = {
         "sales_summary": _summary_from_facts(facts, _products(clean)).select(F.struct("*").alias("sales_summary")),
         "country_data": _section(_by_country(facts), "country_data"),

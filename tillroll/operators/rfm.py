@@ -16,7 +16,6 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,12 +100,9 @@ def rfm_table(
     as_of: _dt.datetime | str = AS_OF,
     *,
     approximate: bool = False,
-    persist: bool = True,
 ) -> DataFrame:
     """Scored customers with every feature column (spend still exact decimals)."""
-    metrics = rfm_metrics_exact(clean, as_of)
-    if persist:
-        metrics = metrics.persist(StorageLevel.MEMORY_AND_DISK)
+    metrics = rfm_metrics_exact(clean, as_of).checkpoint()
     return score_metrics(metrics, approximate=approximate)
 
 
@@ -124,7 +120,7 @@ def publish_rfm(scored: DataFrame) -> DataFrame:
         F.date_format("LastPurchaseDate", "yyyy-MM-dd").alias("LastPurchaseDate"),
         F.date_format("FirstPurchaseDate", "yyyy-MM-dd").alias("FirstPurchaseDate"),
         "Customer_Lifetime_Days",
-        F.col("Avg_Transaction_Value").cast("double").alias("Avg_Transaction_Value"),
+        (F.col("Monetary").cast("double") / F.col("Frequency")).alias("Avg_Transaction_Value"),
         "Country",
     )
 
@@ -136,7 +132,7 @@ def rfm_scores(clean: DataFrame, as_of: _dt.datetime | str = AS_OF) -> DataFrame
 
 def rfm_scores_approx(clean: DataFrame, as_of: _dt.datetime | str = AS_OF, accuracy: int = 10_000) -> DataFrame:
     """As ``rfm_scores`` with one-pass approximate quartile edges (rank error <= n/accuracy)."""
-    metrics = rfm_metrics_exact(clean, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    metrics = rfm_metrics_exact(clean, as_of).checkpoint()
     scored = score_metrics(metrics, approximate=True, accuracy=accuracy)
     return scored.select(
         "CustomerID", "Recency", "Frequency", F.col("Monetary").cast("double").alias("Monetary"),
@@ -270,7 +266,7 @@ def quartile_score(snapshot: DataFrame) -> DataFrame:
     dec = T.DecimalType(38, 6)
     metrics = snapshot.select(
         "CustomerID", *[finite_or_null(F.col(m)).try_cast(dec).alias(m) for m in METRICS]
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    ).checkpoint()
     return score_metrics(metrics).select("CustomerID", "R_score", "F_score", "M_score", "RFM_Score")
 
 
@@ -329,7 +325,7 @@ def rfm_monthly_history(clean: DataFrame, as_of_values: Sequence[_dt.datetime] =
             "Frequency",
             "Monetary",
         )
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .checkpoint()
     )
     qs = grouped_exact_quantiles(metrics, "as_of", METRICS)
     # Edges per as_of become one CASE per score: a bounded number of literals.

@@ -365,7 +365,7 @@ def cluster_persona(spark, folder):
 def _saved_model_scores(spark, folder, model_id: int = 2):
     return seg.score_with_saved_model(
         tables.rfm_snapshot(spark, folder), tables.segment_models(spark, folder), model_id
-    ).persist()
+    ).checkpoint()
 
 
 def score_with_saved_model(spark, folder):

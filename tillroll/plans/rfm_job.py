@@ -18,7 +18,6 @@ import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,8 +48,8 @@ class RfmJobResult:
 def score_lines(lines: DataFrame, as_of: _dt.datetime | str = AS_OF) -> tuple[DataFrame, DataFrame]:
     """Clean and score raw lines; returns (clean lines, scored customers), both persisted."""
     run = run_cleaning(lines)
-    clean = run.clean.persist(StorageLevel.MEMORY_AND_DISK)
-    scored = rfm_table(clean, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    clean = run.clean.checkpoint()
+    scored = rfm_table(clean, as_of).checkpoint()
     return clean, scored
 
 
@@ -77,7 +76,7 @@ def rfm_job(lines: DataFrame, output_dir: str, as_of: _dt.datetime | str = AS_OF
     """Raw invoice lines to the 13-column RFM table, writing the four outputs."""
     require_columns(lines, RAW_COLUMNS, "invoice lines")
     clean, scored = score_lines(lines.select(*RAW_COLUMNS), as_of)
-    rfm = publish_rfm(scored).persist(StorageLevel.MEMORY_AND_DISK)
+    rfm = publish_rfm(scored).checkpoint()
     outputs = write_rfm_outputs(clean, scored, rfm, output_dir)
     return RfmJobResult(rfm, clean, outputs)
 

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,7 +150,7 @@ def segmentation_job(
     imputed = clustering.impute_median(snapshot, medians=medians)
     scaling = clustering.fit_scaling(imputed)
     points = clustering.spread_points(clustering.robust_scale(imputed, scaling))
-    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    points = points.checkpoint()
     inertias = None
     if k is None:
         inertias, best = clustering.elbow_inertias(points, max_k, n_init, seed)
@@ -170,7 +169,7 @@ def segmentation_job(
     extra = [c for c in snapshot.columns if c not in keep]
     clustered = snapshot.select(*keep, *extra).withColumn("Cluster", best["cluster"].cast("bigint"))
     types = centre_types(snapshot.sparkSession, clusters, centres)
-    clustered = _attach(clustered, clusters, centres, types).persist(StorageLevel.MEMORY_AND_DISK)
+    clustered = _attach(clustered, clusters, centres, types).checkpoint()
     summary = segments.cluster_summary(clustered)
     outputs: dict[str, str] = {}
     if output_dir:

@@ -29,11 +29,11 @@ ENCODING = "ISO-8859-1"
 NULL_TOKENS = ("", "NA", "N/A", "NULL")
 
 # One record: unquoted runs and quoted fields (possessive, so long records do
-# not backtrack), then the line end.
-_RECORD = r'((?:[^"\r\n]++|"(?:[^"]++|"")*+")*+)\r?\n'
+# not backtrack), then the line end or the end of the file.
+_RECORD = r'(?!\z)((?:[^"\r\n]++|"(?:[^"]++|"")*+")*+)(?:\r?\n|\z)'
 # One field token and the comma after it.  A record yields one extra empty
 # token at its end; columns are looked up by header position, so it is unused.
-_FIELD = r'("(?:[^"]|"")*"|[^,"]*)(?:,|$)'
+_FIELD = r'("(?:[^"]++|"")*+"|[^,"]*+)(?:,|\z)'
 
 
 def _field_value(token: Column) -> Column:
@@ -79,7 +79,7 @@ def check_headers(files: DataFrame, required: Sequence[str] = RAW_COLUMNS, conte
         files.select(name.alias("file_name"), F.array_except(req, header).alias("missing"))
         .where(F.size("missing") > 0)
         .orderBy("file_name")
-        .take(20)
+        .collect()
     )
     if bad:
         detail = "; ".join(f"{r['file_name']}: {', '.join(r['missing'])}" for r in bad)

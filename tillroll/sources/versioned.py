@@ -1,9 +1,8 @@
 """A Parquet table kept as numbered versions, for restart-safe upserts.
 
 Each committed state of the table is written as ``<path>/version=<n>``.
-Spark's output committer publishes a version's files only when its job
-succeeds, so a reader that takes the highest version always sees one complete
-state.  Rewriting version ``n`` after a stop replaces it with the same rows,
+Only a version with Spark's success marker counts, so a reader always sees one
+complete state, also after a commit that was cut off.  Rewriting version ``n`` after a stop replaces it with the same rows,
 which makes every step idempotent.  Old versions are kept (they are the
 table's history) and are never read once a newer version exists.
 """
@@ -11,20 +10,18 @@ table's history) and are never read once a newer version exists.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:
-    try:
-        row = spark.read.parquet(path).agg(F.max("version").alias("v")).first()
-    except AnalysisException:
-        return None
-    return None if row is None or row["v"] is None else int(row["v"])
+    """The highest version whose write was completed; the success marker is written last."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/version=*/_SUCCESS")
+    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
+    versions = [int(f.getPath().getParent().getName().partition("=")[2]) for f in found or []]
+    return max(versions, default=None)
 
 
 def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
-    return spark.read.parquet(path).where(F.col("version") == F.lit(version)).drop("version")
+    return spark.read.parquet(f"{path.rstrip('/')}/version={version}")
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame | None:

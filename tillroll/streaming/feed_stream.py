@@ -15,11 +15,8 @@ Three restart-safe streams, each with its own checkpoint:
     sales per invoice hour.  A line counts only if it is not a cancellation,
     has positive quantity and price, and arrived at most 48 hours after its
     hour ended; that rule is an explicit filter, so results do not depend on
-    how deliveries were split into micro-batches.  The event-time watermark
-    (on the invoice time) only bounds the aggregation state: lines arrive
-    after their invoice time, so a line that passes the filter can never be
-    behind a watermark that trails the newest invoice time by the allowance
-    plus the window length (plus a margin).  Each micro-batch writes the windows it changed to a
+    how deliveries were split into micro-batches.  There is no watermark:
+    the state holds one row for each hour with sales.  Each micro-batch writes the windows it changed to a
     changelog partition named by its batch id (rewritten if the batch is
     replayed); the current table is the last change of every window.
 
@@ -49,8 +46,6 @@ from tillroll.schemas import FEED_COLUMNS, FEED_SCHEMA
 from tillroll.sources.tables import stream_location
 
 ALLOWED_LATENESS = "48 hours"
-# Watermark delay: the allowance plus the window length plus one hour of margin.
-WATERMARK_DELAY = "50 hours"
 
 
 def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -114,7 +109,9 @@ def ingest_first_deliveries(
 
 
 def _window_end(invoice_ts: Column) -> Column:
-    return F.date_trunc("hour", invoice_ts) + F.expr("INTERVAL 1 HOUR")
+    """Start of the next whole hour, without a time zone (truncation would bring one in)."""
+    past = F.make_dt_interval(F.lit(0), F.lit(0), F.minute(invoice_ts), F.extract(F.lit("SECOND"), invoice_ts))
+    return invoice_ts - past + F.expr("INTERVAL 1 HOUR")
 
 
 def counted_lines(first: DataFrame) -> DataFrame:
@@ -165,11 +162,9 @@ def hourly_sales(
 ):
     """Stream the first-delivery table into an hourly-sales changelog (see module notes)."""
     stream = spark.readStream.schema(FEED_SCHEMA).parquet(first_table)
-    lines = (
-        counted_lines(stream)
-        .withColumn("event_time", as_instant(F.col("invoice_ts")))
-        .withWatermark("event_time", WATERMARK_DELAY)
-    )
+    # No watermark: lateness is judged by received_at, and a line dated in the future must not
+    # make later lines count as late.  The state is one row for each hour with sales.
+    lines = counted_lines(stream).withColumn("event_time", as_instant(F.col("invoice_ts")))
     agg = hourly_aggregate(lines)
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
