@@ -22,7 +22,7 @@ from tillroll.llm.rows import map_slices, slices, utf8
 UNKNOWN = "und"
 _WORD = re.compile(r"[^\W\d_]+")
 #: Words remembered by a worker before it starts afresh, and the longest of them.
-_KNOWN_WORDS, _KNOWN_LENGTH = 400_000, 40
+_KNOWN_WORDS, _KNOWN_LENGTH = 150_000, 40
 
 
 def suffix_automaton(text: str) -> list[dict[str, int]]:
