@@ -145,6 +145,28 @@ def cluster_sizes(labelled: DataFrame) -> DataFrame:
     )
 
 
+def cluster_interpretation(centres: DataFrame, sizes: DataFrame) -> DataFrame:
+    """One row per cluster of a model: size, share, centre, type, traits, persona and action.
+
+    ``sizes`` comes from ``cluster_sizes``; a cluster without customers has size 0.
+    """
+    keys = ["model_id", "Cluster"]
+    z = centre_zscores(centres)
+    described = centres.select(*keys, *METRICS)
+    for part in (cluster_type(centres), cluster_traits(z), cluster_persona(z)):
+        described = described.join(part, keys)
+    return described.join(sizes, "Cluster", "left").select(
+        "Cluster",
+        F.coalesce("size", F.lit(0)).alias("size"),
+        F.coalesce(F.col("pct").cast("double"), F.lit(0.0)).alias("pct"),
+        *[F.round(F.col(m).cast("decimal(38,10)"), 2).cast("double").alias(m) for m in METRICS],
+        "Cluster_Type",
+        *TRAITS,
+        "persona",
+        action_of(F.col("persona")).alias("action"),
+    )
+
+
 def segment_distribution(labelled: DataFrame) -> DataFrame:
     """Customers and share per cluster type; several clusters may share a type."""
     counts = labelled.groupBy("Cluster_Type").agg(F.count("*").alias("customers"))

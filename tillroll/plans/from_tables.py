@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import AS_OF, scratch_path
-from tillroll.operators import cleaning, clustering, customers, dashboard, quality, rfm, segments
+from tillroll.operators import cleaning, clustering, customers, dashboard, journeys, quality, rfm, segments
 from tillroll.plans import feed as feed_plan
 from tillroll.plans import rfm_job as jobs
 from tillroll.plans import segmentation_job as seg
@@ -246,6 +246,21 @@ def rfm_monthly_history(spark, folder):
     return rfm.rfm_monthly_history(_clean(spark, folder))
 
 
+def customer_segment_history(spark, folder):
+    """When each customer's RFM code changed, over the monthly history."""
+    return journeys.customer_segment_history(rfm_monthly_history(spark, folder))
+
+
+def cohort_retention(spark, folder):
+    """Returning customers and their sales by month of first purchase."""
+    return journeys.cohort_retention(_clean(spark, folder))
+
+
+def match_cancellations(spark, folder):
+    """Cancelled lines with the purchase that they take back."""
+    return journeys.match_cancellations(normalize_ids(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # Dashboard
 
@@ -392,6 +407,12 @@ def segment_distribution(spark, folder):
     return segments.segment_distribution(_saved_model_scores(spark, folder))
 
 
+def cluster_interpretation(spark, folder):
+    """Size, share, centre, traits, persona and action of every cluster of the default model."""
+    sizes = segments.cluster_sizes(_saved_model_scores(spark, folder))
+    return segments.cluster_interpretation(_models(spark, folder).where("model_id = 2"), sizes)
+
+
 def segmentation_job(spark, folder):
     result = seg.segmentation_job(tables.rfm_snapshot(spark, folder), _out(spark, "segmentation_job", folder))
     return result.clustered
