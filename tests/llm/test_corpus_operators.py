@@ -106,11 +106,11 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
 
 
 def test_fragments_encode_like_the_whole_text(byte_file, word_file):
-    parts = ["'s", "'re", " ", "  ", "\n", " ", "　", "\x85", "\x1c", "é", "中", "a", "the", "1", "!", "'", "£", "<|endoftext|>", "́"]
+    parts = ["'s", "'re", " ", "  ", "\n", " ", "　", "\x85", "\x1c", "é", "中", "a", "the", "1", "!", "'", "£", "<|endoftext|>", "<|ENDOFTEXT|>", "́", "E", "THE", ",", ".", "s"]
     draw = random.Random(3)
-    texts = ["".join(draw.choices(parts, k=draw.randrange(20))) for _ in range(5000)]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(20))) for _ in range(20_000)]
     bytewise, words = bpe.ByteEncoder(byte_file), token_files.word_encoder(word_file)
-    split = ((bytewise, bytewise.fragments), (words, bytes.split))
+    split = ((bytewise, bytewise.fragments), (words, token_files.word_fragments))
     for encoder, fragments in split:
         made = encoder.encode([fragments(t.encode()) for t in texts])
         for text, packed in zip(texts, made):

@@ -9,6 +9,7 @@ result equals encoding the whole text with the ``tokenizers`` library.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 from itertools import chain
 
@@ -20,8 +21,8 @@ from tillroll.llm.rows import map_slices, utf8
 
 #: Token ids are stored packed, as little-endian unsigned 32-bit integers.
 PACKED = "<u4"
-#: Memory that a worker spends on remembered fragments before it starts afresh.
-CACHE_BYTES = 80_000_000
+#: Memory of each of the two generations of remembered fragments in a worker.
+CACHE_BYTES = 40_000_000
 
 _ASCII_SPACE = [*range(0x09, 0x0E), 0x20]
 #: Last UTF-8 bytes of the white space characters beyond ASCII.
@@ -40,25 +41,31 @@ def open_tokenizer(path: str):
 
 
 class FragmentCache:
-    """Packed ids by fragment; new fragments are encoded in one call."""
+    """Packed ids by fragment; new fragments are encoded in one call.
+
+    When a generation is full, the one before it is given up.  Fragments in use move on to
+    the new one, so frequent fragments are encoded once.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = open_tokenizer(path)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.size = 0
 
     def encode(self, texts: list[list[bytes]]) -> list[bytes]:
         """The packed ids of texts that are given as lists of fragments."""
         if self.size > CACHE_BYTES:
-            self.known, self.size = {}, 0
-        known = self.known
-        fresh = list(set(chain.from_iterable(texts)).difference(known))
+            self.older, self.known, self.size = self.known, {}, 0
+        known, older = self.known, self.older
+        missing = set(chain.from_iterable(texts)).difference(known)
+        fresh = [f for f in missing if f not in older]
         made = self.tokenizer.encode_batch_fast([f.decode() for f in fresh], add_special_tokens=False)
-        for fragment, encoding in zip(fresh, made):
-            ids = np.array(encoding.ids, PACKED).tobytes()
-            known[fragment] = ids
-            self.size += len(fragment) + len(ids) + 180
-        return [b"".join([known[f] for f in fragments]) for fragments in texts]
+        found = {f: array("I", e.ids).tobytes() for f, e in zip(fresh, made)}
+        found |= {f: older[f] for f in missing if f in older}
+        known |= found
+        self.size += sum(map(len, found)) + sum(map(len, found.values())) + 180 * len(found)
+        return [b"".join(map(known.__getitem__, fragments)) for fragments in texts]
 
 
 def _byte_of_symbol() -> dict[str, int]:

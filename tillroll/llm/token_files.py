@@ -9,6 +9,7 @@ Zstandard tool can still unpack the whole file.
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 from functools import lru_cache
@@ -37,6 +38,18 @@ def word_encoder(path: str) -> FragmentCache:
     return FragmentCache(path)
 
 
+_LETTER_THEN_MARK = re.compile(rb"([a-z])(?=[.,])")
+
+
+def word_fragments(text: bytes) -> list[bytes]:
+    """The words of a text, alike where the tokenizer sees no difference.
+
+    It ignores case and always parts a letter from a comma or full stop, so both are
+    settled here and fewer different fragments are left.  Special tokens depend on case.
+    """
+    return text.split() if b"<|" in text else _LETTER_THEN_MARK.sub(rb"\1 ", text.lower()).split()
+
+
 def _checksum(ids: bytes) -> int:
     return xxhash.xxh64_intdigest(ids) & 0xFFFFFFFF
 
@@ -107,7 +120,8 @@ def write_token_files(
 
     ``folder`` is a new folder that all executors reach.  The rows hold ``part`` (files in
     ascending order of document ids), ``file``, ``documents``, ``tokens`` and ``start``,
-    the tokens in all files before.  The tokenizer must drop white space.  A task that is
+    the tokens in all files before.  The tokenizer must drop
+    white space and case.  A task that is
     run again writes a file of its own, and only the files named here count.  Null texts
     count as empty; documents need an integer id.
     """
@@ -126,7 +140,7 @@ def write_token_files(
         with store.open_output_stream(f"{root}/{name}") as out:
             writer = FrameWriter(out)
             for keys, texts in slices(chain([first], batches)):
-                encoded = encoder.encode([t.split() for t in texts.to_pylist()])
+                encoded = encoder.encode([word_fragments(t) for t in texts.to_pylist()])
                 for key, ids in zip(keys.to_pylist(), encoded):
                     writer.add(key, ids + end)
                     documents, tokens = documents + 1, tokens + len(ids) // 4 + 1
