@@ -23,6 +23,8 @@ BUCKETS = 1 << 16
 SHARED = 2
 #: A word's order: its rarity class in the highest byte, then its hash.
 _HASH_BITS = 56
+#: Bits of a word that are joined; equal words always meet, and chance matches are verified.
+_JOINED_BITS = (1 << 40) - 1
 
 
 def _words(text: Column) -> Column:
@@ -54,16 +56,12 @@ def _ranked(line: Column, classes: Column) -> Column:
     )
 
 
-def _signature(half: int) -> Column:
-    """One of two 64-bit parities: each word flips one bit of one of them.
-
-    Two sets differ in at least as many words as their signatures in bits.
-    """
+def _signature() -> Column:
+    """64 parities: each word flips one bit, so sets differ in at least as many words as bits."""
 
     def flip(bits: Column, word: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))
-        own = F.shiftright(word, 6).bitwiseAND(1) == half
-        return bits.bitwiseXOR(F.when(own, bit).otherwise(0))
+        bit = word.bitwiseAND(63).cast("int")
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
 
     return F.aggregate("ranked", F.lit(0).cast("long"), flip)
 
@@ -73,6 +71,12 @@ def _overlap(x: Column, y: Column, percent: int) -> Column:
     return F.ceil(percent * (x + y) / (100 + percent))
 
 
+def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``key`` and ``text``; a key is never null, so all joins on it share one shuffle of the texts."""
+    key = F.struct(F.col(f"`{id_column}`").alias("id"))
+    return docs.select(key.alias("key"), F.col(f"`{text_column}`").alias("text"))
+
+
 def repeated_lines(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80
 ) -> DataFrame:
@@ -82,46 +86,44 @@ def repeated_lines(
     similarity of at least ``percent`` of their word sets, so order and repeats of words
     do not matter.  Lines without a word are never repeated lines.
     """
-    text = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
+    texts = _keyed(docs, id_column, text_column)
     classes = rarity_classes(docs, text_column)
     size = F.size("ranked")
     path = scratch_path(docs.sparkSession, "line_dedup", uuid.uuid4().hex)
     (
-        text.select("id", F.posexplode(F.split("text", "\n")).alias("line", "own"))
+        texts.select("key.id", F.posexplode(F.split("text", "\n")).alias("line", "own"))
         .select("id", "line", _ranked(F.col("own"), classes).alias("ranked"))
         .select(
             "id",
             "line",
             size.alias("size"),
             F.xxhash64("ranked").alias("words"),
-            _signature(0).alias("even"),
-            _signature(1).alias("odd"),
+            _signature().alias("parities"),
             F.slice("ranked", 1, size - F.ceil(size * percent / 100).cast("int") + SHARED).alias("prefix"),
         )
         .write.parquet(path)
     )
     lines = docs.sparkSession.read.parquet(path).where("size > 0")
-    firsts = (
-        lines.groupBy("words", "size")
-        .agg(F.min(F.struct("id", "line", "even", "odd", "prefix")).alias("first"))
-        .select("size", "first.*")
-    )
-    entries = firsts.select("id", "line", "size", "even", "odd", F.posexplode("prefix").alias("place", "word"))
+    same_set = lines.groupBy("words", "size", "parities")
+    firsts = same_set.agg(F.min(F.struct("id", "line", "prefix")).alias("first")).select("size", "parities", "first.*")
+    entries = firsts.select(
+        "id", "line", "size", "parities", F.posexplode("prefix").alias("place", "word")
+    ).withColumn("word", F.col("word").bitwiseAND(_JOINED_BITS))
     # The smaller set of a pair shares more of its words, so a shorter prefix is enough.
     short = entries.where(F.col("place") < F.col("size") - _overlap(F.col("size"), F.col("size"), percent) + SHARED)
     x, y = short.alias("x"), entries.alias("y")
     common = _overlap(F.col("x.size"), F.col("y.size"), percent)
-    differing = sum(F.bit_count(F.col(f"x.{half}").bitwiseXOR(F.col(f"y.{half}"))) for half in ("even", "odd"))
+    differing = F.bit_count(F.col("x.parities").bitwiseXOR(F.col("y.parities")))
     left = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
-    x_first = (F.col("x.id") < F.col("y.id")) | (F.col("x.id") == F.col("y.id")) & (F.col("x.line") < F.col("y.line"))
+    at = [F.struct(f"{side}.id", f"{side}.line") for side in "xy"]
     possible = (
         (F.col("x.word") == F.col("y.word"))
         & (differing <= F.col("x.size") + F.col("y.size") - 2 * common)
-        & ((F.col("x.size") < F.col("y.size")) | (F.col("x.size") == F.col("y.size")) & x_first)
+        & (F.col("x.size") <= F.col("y.size"))
         & (100 * F.col("x.size") >= percent * F.col("y.size"))
         & (left >= common - F.least("x.place", "y.place"))
+        & ((F.col("x.size") < F.col("y.size")) | (at[0] < at[1]))
     )
-    at = [F.struct(f"{side}.id", f"{side}.line") for side in "xy"]
     pairs = (
         x.join(y, possible)
         .groupBy(F.least(*at).alias("earlier"), F.greatest(*at).alias("later"))
@@ -131,7 +133,7 @@ def repeated_lines(
         .checkpoint()
     )
     asked = pairs.select(F.explode(F.array("earlier", "later")).alias("at")).distinct()
-    sets = asked.join(text, F.col("at.id") == F.col("id")).select(
+    sets = asked.withColumn("key", F.struct("at.id")).join(texts, "key").select(
         "at", F.array_distinct(_words(F.get(F.split("text", "\n"), F.col("at.line")))).alias("set")
     )
     both = pairs.join(sets.select(F.col("at").alias("earlier"), F.col("set").alias("a")), "earlier").join(
@@ -139,10 +141,10 @@ def repeated_lines(
     )
     shared = F.size(F.array_intersect("a", "b"))
     similar = both.where(100 * shared >= percent * (F.size("a") + F.size("b") - shared))
-    kept = firsts.select("id", "line").join(
-        similar.select("later.id", "later.line").distinct(), ["id", "line"], "left_anti"
+    kept = same_set.agg(F.min(F.struct("id", "line")).alias("at")).join(
+        similar.select(F.col("later").alias("at")), "at", "left_anti"
     )
-    return lines.select("id", "line").join(kept, ["id", "line"], "left_anti")
+    return lines.select(F.struct("id", "line").alias("at")).join(kept, "at", "left_anti").select("at.*")
 
 
 def without_repeated_lines(
@@ -153,13 +155,11 @@ def without_repeated_lines(
     Every document returns, also one that loses all its lines; a null text stays null.
     Documents that share an id are taken as one when lines are removed.
     """
-    removed = repeated_lines(docs, id_column, text_column, percent).groupBy("id").agg(
-        F.collect_set("line").alias("gone")
-    )
-    text = docs.select(F.col(f"`{id_column}`").alias("id"), F.col(f"`{text_column}`").alias("text"))
+    repeated = repeated_lines(docs, id_column, text_column, percent)
+    removed = repeated.groupBy(F.struct("id").alias("key")).agg(F.collect_set("line").alias("gone"))
     stays = F.filter(F.split("text", "\n"), lambda own, k: ~F.array_contains("gone", k))
-    return text.join(removed, "id", "left").select(
-        F.col("id").alias(id_column),
+    return _keyed(docs, id_column, text_column).join(removed, "key", "left").select(
+        F.col("key.id").alias(id_column),
         F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(stays, "\n")).alias(text_column),
         F.coalesce(F.size("gone"), F.lit(0)).alias("removed_lines"),
     )
