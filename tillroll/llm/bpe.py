@@ -53,6 +53,11 @@ class FragmentCache:
         self.older: dict[bytes, bytes] = {}
         self.size = 0
 
+    def fresh(self, fragments: list[bytes]) -> list[list[int]]:
+        """The ids of fragments that are not remembered."""
+        made = self.tokenizer.encode_batch_fast([f.decode() for f in fragments], add_special_tokens=False)
+        return [e.ids for e in made]
+
     def encode(self, texts: list[list[bytes]]) -> list[bytes]:
         """The packed ids of texts that are given as lists of fragments."""
         if self.size > CACHE_BYTES:
@@ -60,8 +65,7 @@ class FragmentCache:
         known, older = self.known, self.older
         missing = set(chain.from_iterable(texts)).difference(known)
         fresh = [f for f in missing if f not in older]
-        made = self.tokenizer.encode_batch_fast([f.decode() for f in fresh], add_special_tokens=False)
-        found = {f: array("I", e.ids).tobytes() for f, e in zip(fresh, made)}
+        found = {f: array("I", ids).tobytes() for f, ids in zip(fresh, self.fresh(fresh))}
         found |= {f: older[f] for f in missing if f in older}
         known |= found
         self.size += sum(map(len, found)) + sum(map(len, found.values())) + 180 * len(found)

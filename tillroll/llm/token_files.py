@@ -32,22 +32,36 @@ _ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
 _HAS_CHECKSUMS = 0x80
 
 
+class WordEncoder(FragmentCache):
+    """Normalising and splitting leave plain lower-case words as they are, so these go straight to the model."""
+
+    def fresh(self, fragments: list[bytes]) -> list[list[int]]:
+        model = self.tokenizer.model
+        plain = [f.isalpha() and f.islower() for f in fragments]
+        others = iter(super().fresh([f for f, own in zip(fragments, plain) if not own]))
+        return [
+            [token.id for token in model.tokenize(f.decode())] if own else next(others)
+            for f, own in zip(fragments, plain)
+        ]
+
+
 @lru_cache(maxsize=1)
-def word_encoder(path: str) -> FragmentCache:
+def word_encoder(path: str) -> WordEncoder:
     """One encoder for each worker process, kept between tasks."""
-    return FragmentCache(path)
+    return WordEncoder(path)
 
 
-_LETTER_THEN_MARK = re.compile(rb"([a-z])(?=[.,])")
+#: Between a letter and an ASCII symbol other than the apostrophe, which can start a word's ending.
+_LETTER_THEN_SYMBOL = re.compile(rb"(?<=[a-z])(?=[!-&(-/:-@[-`{-~])")
 
 
 def word_fragments(text: bytes) -> list[bytes]:
     """The words of a text, alike where the tokenizer sees no difference.
 
-    It ignores case and always parts a letter from a comma or full stop, so both are
+    It ignores case and always parts a letter from a symbol, so both are
     settled here and fewer different fragments are left.  Special tokens depend on case.
     """
-    return text.split() if b"<|" in text else _LETTER_THEN_MARK.sub(rb"\1 ", text.lower()).split()
+    return text.split() if b"<|" in text else _LETTER_THEN_SYMBOL.sub(b" ", text.lower()).split()
 
 
 def _checksum(ids: bytes) -> int:
@@ -120,9 +134,9 @@ def write_token_files(
 
     ``folder`` is a new folder that all executors reach.  The rows hold ``part`` (files in
     ascending order of document ids), ``file``, ``documents``, ``tokens`` and ``start``,
-    the tokens in all files before.  The tokenizer must drop
-    white space and case.  A task that is
-    run again writes a file of its own, and only the files named here count.  Null texts
+    the tokens in all files before.  The tokenizer must drop white space and case, and part
+    letters from symbols.  A task that is run again writes a file of its own, and only the
+    files named here count.  Null texts
     count as empty; documents need an integer id.
     """
 
@@ -177,6 +191,6 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
 
     return (
         files.select("file", "start")
-        .repartition("file")
+        .repartition(max(files.count(), 1), "file")
         .mapInArrow(read, "doc_id long, start long, ids binary")
     )
