@@ -105,6 +105,32 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
     assert all(found[k] == (texts[k], 0) for k in (0, 1, 2, 4, 5))
 
 
+def test_repeated_lines_match_brute_force(spark):
+    """Families of made-up lines around common ones, in texts that repeat and blend them."""
+    draw = random.Random(11)
+    families = [[f"w{draw.randrange(60)}" for _ in range(draw.randrange(1, 16))] for _ in range(12)]
+
+    def line():
+        words = list(draw.choice(families))
+        for _ in range(draw.randrange(4)):
+            words[draw.randrange(len(words))] = f"w{draw.randrange(60)}"
+        return draw.choice([" ", "\t", "  "]).join(words)
+
+    texts = [None, "", "\n \n", *["\n".join(line() for _ in range(draw.randrange(1, 9))) for _ in range(120)]]
+    seen, expected = [], {}
+    for k, text in enumerate(texts):
+        stays = []
+        for own in (text or "").split("\n"):
+            words = set(own.split())
+            if not any(5 * len(words & s) >= 4 * len(words | s) for s in seen if words):
+                stays.append(own)
+            if words:
+                seen.append(words)
+        expected[k] = None if text is None else "\n".join(stays)
+    found = without_repeated_lines(table(spark, texts).repartition(5)).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == expected
+
+
 def test_fragments_encode_like_the_whole_text(byte_file, word_file):
     parts = ["'s", "'re", " ", "  ", "\n", " ", "　", "\x85", "\x1c", "é", "中", "a", "the", "1", "!", "'", "£", "<|endoftext|>", "<|ENDOFTEXT|>", "́", "E", "THE", ",", ".", "s"]
     draw = random.Random(3)

@@ -1,69 +1,145 @@
 """Near-duplicate lines by an exact set-similarity join.
 
 A line is the set of its words.  Its words are ordered by rarity; two lines whose sets
-have a Jaccard similarity of at least the threshold must share some of their rarest words, so only a
-short prefix of each set is joined.  Position, length and a signature of the set rule
-out most candidates without losing any match, and the similarity of the others is
+have a Jaccard similarity of at least the threshold must share some of their rarest words,
+so only a short prefix of each set is joined.  Position, length and a signature of the set
+rule out most candidates without losing any match, and the similarity of the others is
 computed from the whole lines.
+
+A line goes as soon as one earlier line is similar.  So each line is first compared with
+the most frequent line of its min-hash groups, which settles nearly all members of a
+large family of similar lines; only the others are looked up in the join.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import Counter
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import scratch_path
+from tillroll.llm.rows import map_slices, utf8
 
-_SPACE = r"[\x20\x09-\x0D]+"
+_BLANKS = " \t\n\v\f\r"
 #: Word counts are kept by hash bucket; the table has this fixed size.
 BUCKETS = 1 << 16
 #: Common words that a candidate pair must have in its prefixes, if the sets are that large.
 SHARED = 2
 #: A word's order: its rarity class in the highest byte, then its hash.
 _HASH_BITS = 56
+_HASH = (1 << _HASH_BITS) - 1
 #: Bits of a word that are joined; equal words always meet, and chance matches are verified.
 _JOINED_BITS = (1 << 40) - 1
+#: Odd factors that give independent orders of the words, for the min-hash groups.
+_MIXES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, _SPACE), "")
+class _Codes(dict):
+    """The number of each word, made when first asked for."""
 
+    def __init__(self, classes: bytes):
+        self.classes = classes
 
-def rarity_classes(docs: DataFrame, text_column: str) -> Column:
-    """An array with the logarithm of the word count of each hash bucket, over all texts."""
-    words = docs.select(F.explode(F.split(f"`{text_column}`", _SPACE)).alias("word"))
-    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).alias("bucket")).count().collect()
-    classes = ["0"] * BUCKETS
-    for bucket, count in counts:
-        classes[bucket] = str(min(int(count).bit_length(), 127))
-    return F.split(F.lit(",".join(classes)), ",").cast("array<long>")
+    def __missing__(self, word: bytes) -> int:
+        full = xxhash.xxh64_intdigest(word)
+        self[word] = code = self.classes[full % BUCKETS] << _HASH_BITS | full >> (64 - _HASH_BITS)
+        return code
 
 
-def _ranked(line: Column, classes: Column) -> Column:
-    """The distinct words of a line as numbers, rarest first."""
-    hashes = F.transform(_words(line), lambda w: F.xxhash64(w))
-    return F.sort_array(
-        F.array_distinct(
-            F.transform(
-                hashes,
-                lambda h: F.shiftleft(F.get(classes, F.pmod(h, F.lit(BUCKETS)).cast("int")), _HASH_BITS).bitwiseOR(
-                    F.shiftrightunsigned(h, 64 - _HASH_BITS)
-                ),
-            )
-        )
+def rarity_classes(docs: DataFrame, text_column: str) -> bytes:
+    """The logarithm of the word count of each hash bucket, over all texts."""
+
+    def run(texts):
+        words = Counter(chain.from_iterable(t.as_py().split() for t in texts))
+        buckets = Counter()
+        for word, count in words.items():
+            buckets[xxhash.xxh64_intdigest(word) % BUCKETS] += count
+        return {"bucket": list(buckets), "n": list(buckets.values())}
+
+    counts = map_slices(docs.select(utf8(text_column)), run, "bucket int, n long").groupBy("bucket").agg(F.sum("n"))
+    classes = bytearray(BUCKETS)
+    for bucket, count in counts.collect():
+        classes[bucket] = min(count.bit_length(), 127)
+    return bytes(classes)
+
+
+def _ranked(text: bytes, codes: _Codes) -> tuple[np.ndarray, np.ndarray]:
+    """Line number and word number of each distinct word of each line, rarest first."""
+    lines = [line.split() for line in text.split(b"\n")]
+    sizes = [len(words) for words in lines]
+    words = np.fromiter(map(codes.__getitem__, chain.from_iterable(lines)), np.int64, sum(sizes))
+    line = np.repeat(np.arange(len(lines)), sizes)
+    order = np.lexsort((words, line))
+    words, line = words[order], line[order]
+    new = np.ones(len(words), bool)
+    new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
+    return line[new], words[new]
+
+
+def _described(text: bytes, codes: _Codes, percent: int) -> tuple[np.ndarray, ...]:
+    """Number, size, set hash, parities, prefix length, min-hashes and prefixes of the lines with a word.
+
+    Each word flips one of 64 parities, so sets differ in at least as many words as parities.
+    """
+    line, words = _ranked(text, codes)
+    starts = np.flatnonzero(np.diff(line, prepend=-1))
+    sizes = np.diff(starts, append=len(line))
+    hashes = (words & _HASH).astype(np.uint64)
+    mixed = [hashes * np.uint64(m) for m in _MIXES]
+    flips = np.uint64(1) << (hashes & np.uint64(63))
+    total = np.add.reduceat((mixed[0] ^ mixed[0] >> np.uint64(32)) * np.uint64(_MIXES[1]), starts)
+    prefix = np.minimum(sizes, sizes - -(-sizes * percent // 100) + SHARED)
+    place = np.arange(len(line)) - np.repeat(starts, sizes)
+    return (
+        line[starts],
+        sizes,
+        total.view(np.int64),
+        np.bitwise_xor.reduceat(flips, starts).view(np.int64),
+        prefix,
+        np.stack([np.minimum.reduceat(m, starts).view(np.int64) for m in mixed], axis=1).ravel(),
+        words[place < np.repeat(prefix, sizes)] & _JOINED_BITS,
     )
 
 
-def _signature() -> Column:
-    """64 parities: each word flips one bit, so sets differ in at least as many words as bits."""
+def _lists(lengths: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(values))
 
-    def flip(bits: Column, word: Column) -> Column:
-        bit = word.bitwiseAND(63).cast("int")
-        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
 
-    return F.aggregate("ranked", F.lit(0).cast("long"), flip)
+def distinct_lines(docs: DataFrame, id_column: str, text_column: str, percent: int) -> DataFrame:
+    """One row per distinct word set: its first line (``at``), ``copies`` and description."""
+    classes = rarity_classes(docs, text_column)
+
+    def run(ids, texts):
+        codes = _Codes(classes)
+        found = [(k, _described(t.as_py(), codes, percent)) for k, t in enumerate(texts) if t.as_py().strip()]
+        if not found:
+            return {name: [] for name in ("id", "line", "size", "words", "parities", "groups", "prefix")}
+        parts = [np.concatenate(part) for part in zip(*(d for _, d in found))]
+        return {
+            "id": ids.take(pa.array(np.repeat([k for k, _ in found], [len(d[0]) for _, d in found]))),
+            "line": pa.array(parts[0], pa.int32()),
+            "size": pa.array(parts[1], pa.int32()),
+            "words": pa.array(parts[2]),
+            "parities": pa.array(parts[3]),
+            "groups": _lists(np.full(len(parts[0]), len(_MIXES)), parts[5]),
+            "prefix": _lists(parts[4], parts[6]),
+        }
+
+    kind = docs.schema[id_column].dataType.simpleString()
+    schema = f"id {kind}, line int, size int, words long, parities long, groups array<long>, prefix array<long>"
+    lines = map_slices(docs.select(F.col(f"`{id_column}`"), utf8(text_column)), run, schema)
+    first = F.min(F.struct(F.struct("id", "line").alias("at"), "groups", "prefix"))
+    return (
+        lines.groupBy("words", "size", "parities")
+        .agg(first.alias("first"), F.count("*").alias("copies"))
+        .select("first.*", "size", "parities", "copies")
+    )
 
 
 def _overlap(x: Column, y: Column, percent: int) -> Column:
@@ -71,80 +147,123 @@ def _overlap(x: Column, y: Column, percent: int) -> Column:
     return F.ceil(percent * (x + y) / (100 + percent))
 
 
-def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``key`` and ``text``; a key is never null, so all joins on it share one shuffle of the texts."""
-    key = F.struct(F.col(f"`{id_column}`").alias("id"))
-    return docs.select(key.alias("key"), F.col(f"`{text_column}`").alias("text"))
+def _possible(x: str, y: str, percent: int) -> Column:
+    """Whether the lengths and parities of two lines allow them to be similar."""
+    sizes = F.col(f"{x}.size"), F.col(f"{y}.size")
+    differing = F.bit_count(F.col(f"{x}.parities").bitwiseXOR(F.col(f"{y}.parities")))
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (
+        differing <= sizes[0] + sizes[1] - 2 * _overlap(*sizes, percent)
+    )
 
 
-def repeated_lines(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80
-) -> DataFrame:
-    """``id`` and ``line`` (from 0) of every line that is similar to an earlier one.
+def _group_pairs(lines: DataFrame, percent: int) -> DataFrame:
+    """Each line with the closest of the most frequent lines of its min-hash groups."""
+    members = lines.select("at", "size", "parities", "copies", F.explode("groups").alias("group"))
+    leader = F.min(F.struct((-F.col("copies")).alias("order"), "at", "size", "parities"))
+    leaders = members.groupBy("group").agg(leader.alias("x"), F.count("*").alias("n")).where("n > 1")
+    y = members.select("group", F.struct("at", "size", "parities").alias("y"))
+    distance = F.bit_count(F.col("x.parities").bitwiseXOR(F.col("y.parities")))
+    return (
+        y.join(leaders, "group")
+        .where((F.col("x.at") < F.col("y.at")) & _possible("x", "y", percent))
+        .groupBy(F.col("y.at").alias("later"))
+        .agg(F.min(F.struct(distance.alias("distance"), F.col("x.at").alias("at"))).alias("best"))
+        .select(F.col("best.at").alias("earlier"), "later")
+    )
 
-    Lines are earlier by document id and then by place.  Similar means a Jaccard
-    similarity of at least ``percent`` of their word sets, so order and repeats of words
-    do not matter.  Lines without a word are never repeated lines.
+
+def _prefix_pairs(asked: DataFrame, settled: DataFrame, percent: int) -> DataFrame:
+    """Each asked line with all earlier lines that may be similar by their rarest words.
+
+    Pairs of settled lines never meet, so a large family of similar lines does not cost its square.
     """
-    texts = _keyed(docs, id_column, text_column)
-    classes = rarity_classes(docs, text_column)
-    size = F.size("ranked")
-    path = scratch_path(docs.sparkSession, "line_dedup", uuid.uuid4().hex)
-    (
-        texts.select("key.id", F.posexplode(F.split("text", "\n")).alias("line", "own"))
-        .select("id", "line", _ranked(F.col("own"), classes).alias("ranked"))
-        .select(
-            "id",
-            "line",
-            size.alias("size"),
-            F.xxhash64("ranked").alias("words"),
-            _signature().alias("parities"),
-            F.slice("ranked", 1, size - F.ceil(size * percent / 100).cast("int") + SHARED).alias("prefix"),
-        )
-        .write.parquet(path)
+    size, x, y = F.col("size"), F.col("x.size"), F.col("y.size")
+    entries, others = (
+        side.select("at", "size", "parities", F.posexplode("prefix").alias("place", "word"))
+        for side in (asked, settled)
     )
-    lines = docs.sparkSession.read.parquet(path).where("size > 0")
-    same_set = lines.groupBy("words", "size", "parities")
-    firsts = same_set.agg(F.min(F.struct("id", "line", "prefix")).alias("first")).select("size", "parities", "first.*")
-    entries = firsts.select(
-        "id", "line", "size", "parities", F.posexplode("prefix").alias("place", "word")
-    ).withColumn("word", F.col("word").bitwiseAND(_JOINED_BITS))
     # The smaller set of a pair shares more of its words, so a shorter prefix is enough.
-    short = entries.where(F.col("place") < F.col("size") - _overlap(F.col("size"), F.col("size"), percent) + SHARED)
-    x, y = short.alias("x"), entries.alias("y")
-    common = _overlap(F.col("x.size"), F.col("y.size"), percent)
-    differing = F.bit_count(F.col("x.parities").bitwiseXOR(F.col("y.parities")))
-    left = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
-    at = [F.struct(f"{side}.id", f"{side}.line") for side in "xy"]
-    possible = (
+    short = entries.where(F.col("place") < size - _overlap(size, size, percent) + SHARED)
+    left = F.least(x - F.col("x.place"), y - F.col("y.place"))
+    meet = (
         (F.col("x.word") == F.col("y.word"))
-        & (differing <= F.col("x.size") + F.col("y.size") - 2 * common)
-        & (F.col("x.size") <= F.col("y.size"))
-        & (100 * F.col("x.size") >= percent * F.col("y.size"))
-        & (left >= common - F.least("x.place", "y.place"))
-        & ((F.col("x.size") < F.col("y.size")) | (at[0] < at[1]))
+        & _possible("x", "y", percent)
+        & (left >= _overlap(x, y, percent) - F.least("x.place", "y.place"))
     )
-    pairs = (
-        x.join(y, possible)
-        .groupBy(F.least(*at).alias("earlier"), F.greatest(*at).alias("later"))
-        .agg(F.count("*").alias("found"), F.first(common).alias("common"))
+    earlier = F.col("x.at") < F.col("y.at")
+    once = F.when(F.col("x.open"), (x < y) | ((x == y) & earlier)).otherwise(earlier)
+    probes = short.withColumn("open", F.lit(True)).union(others.withColumn("open", F.lit(False)))
+    return (
+        probes.alias("x")
+        .join(entries.alias("y"), meet & once)
+        .select(
+            F.least("x.at", "y.at").alias("earlier"),
+            F.greatest("x.at", "y.at").alias("later"),
+            _overlap(x, y, percent).alias("common"),
+        )
+        .groupBy("earlier", "later")
+        .agg(F.count("*").alias("found"), F.first("common").alias("common"))
         .where(F.col("found") >= F.least("common", F.lit(SHARED)))
         .select("earlier", "later")
-        .checkpoint()
     )
-    asked = pairs.select(F.explode(F.array("earlier", "later")).alias("at")).distinct()
-    sets = asked.withColumn("key", F.struct("at.id")).join(texts, "key").select(
-        "at", F.array_distinct(_words(F.get(F.split("text", "\n"), F.col("at.line")))).alias("set")
-    )
-    both = pairs.join(sets.select(F.col("at").alias("earlier"), F.col("set").alias("a")), "earlier").join(
-        sets.select(F.col("at").alias("later"), F.col("set").alias("b")), "later"
+
+
+def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``key`` and ``text``; a key is never null, so all joins on it share one shuffle of the texts."""
+    key = F.struct(F.col(f"`{id_column}`").alias("id"))
+    return docs.select(key.alias("key"), F.col(f"`{text_column}`").cast("string").alias("text"))
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """``at`` of the later lines of all pairs whose whole word sets are similar enough."""
+
+    def run(ids, asked, whole):
+        found = []
+        for k, (numbers, text) in enumerate(zip(asked.to_pylist(), whole)):
+            lines = text.as_py().split(b"\n")
+            for n in numbers:
+                words = set(lines[n].split()) if n < len(lines) else ()
+                found.append((k, n, [xxhash.xxh64_intdigest(w) - (1 << 63) for w in words]))
+        return {
+            "id": ids.take(pa.array([f[0] for f in found], pa.int64())),
+            "line": [f[1] for f in found],
+            "words": [f[2] for f in found],
+        }
+
+    asked = pairs.select(F.explode(F.array("earlier", "later")).alias("at"))
+    asked = asked.groupBy(F.struct("at.id").alias("key")).agg(F.collect_set("at.line").alias("lines"))
+    kind = texts.schema["key"].dataType["id"].dataType.simpleString()
+    rows = texts.join(asked, "key").select("key.id", "lines", utf8("text"))
+    sets = map_slices(rows, run, f"id {kind}, line int, words array<long>")
+    sets = sets.select(F.struct("id", "line").alias("at"), "words")
+    both = pairs.join(sets.select(F.col("at").alias("earlier"), F.col("words").alias("a")), "earlier").join(
+        sets.select(F.col("at").alias("later"), F.col("words").alias("b")), "later"
     )
     shared = F.size(F.array_intersect("a", "b"))
     similar = both.where(100 * shared >= percent * (F.size("a") + F.size("b") - shared))
-    kept = same_set.agg(F.min(F.struct("id", "line")).alias("at")).join(
-        similar.select(F.col("later").alias("at")), "at", "left_anti"
-    )
-    return lines.select(F.struct("id", "line").alias("at")).join(kept, "at", "left_anti").select("at.*")
+    return similar.select(F.col("later").alias("at")).distinct()
+
+
+def first_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80) -> DataFrame:
+    """``at`` (id and line, from 0) of every line with a word that is similar to no earlier one.
+
+    Lines are earlier by document id and then by place.  Similar means a Jaccard
+    similarity of at least ``percent`` of their word sets, so order and repeats of words
+    do not matter.
+    """
+    spark = docs.sparkSession
+    root = scratch_path(spark, "line_dedup", uuid.uuid4().hex)
+
+    def written(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    texts = _keyed(docs, id_column, text_column)
+    lines = written(distinct_lines(docs, id_column, text_column, percent), "lines")
+    settled = written(_similar(written(_group_pairs(lines, percent), "group_pairs"), texts, percent), "settled")
+    asked = lines.join(settled, "at", "left_anti")
+    pairs = written(_prefix_pairs(asked, lines.join(settled, "at", "left_semi"), percent), "prefix_pairs")
+    return asked.select("at").join(_similar(pairs, texts, percent), "at", "left_anti")
 
 
 def without_repeated_lines(
@@ -152,14 +271,26 @@ def without_repeated_lines(
 ) -> DataFrame:
     """The id column, the text without its repeated lines, and ``removed_lines`` (their number).
 
-    Every document returns, also one that loses all its lines; a null text stays null.
-    Documents that share an id are taken as one when lines are removed.
+    A line is repeated if an earlier line of the table is similar (see ``first_lines``).
+    Every document returns, also one that loses all its lines; a null text stays null, and
+    lines without a word stay.  Documents that share an id are taken as one when lines are
+    removed.
     """
-    repeated = repeated_lines(docs, id_column, text_column, percent)
-    removed = repeated.groupBy(F.struct("id").alias("key")).agg(F.collect_set("line").alias("gone"))
-    stays = F.filter(F.split("text", "\n"), lambda own, k: ~F.array_contains("gone", k))
-    return _keyed(docs, id_column, text_column).join(removed, "key", "left").select(
-        F.col("key.id").alias(id_column),
-        F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(stays, "\n")).alias(text_column),
-        F.coalesce(F.size("gone"), F.lit(0)).alias("removed_lines"),
+
+    def rebuild(ids, texts, kept):
+        made, removed = [], []
+        for text, numbers in zip(texts, kept):
+            lines = (text.as_py() or "").split("\n")
+            numbers = set(numbers.as_py() or ())
+            stays = [line for k, line in enumerate(lines) if k in numbers or not line.strip(_BLANKS)]
+            made.append("\n".join(stays) if text.is_valid else None)
+            removed.append(len(lines) - len(stays))
+        return {"id": ids, "text": made, "removed_lines": removed}
+
+    kept = first_lines(docs, id_column, text_column, percent)
+    kept = kept.groupBy(F.struct("at.id").alias("key")).agg(F.collect_set("at.line").alias("kept"))
+    rows = _keyed(docs, id_column, text_column).join(kept, "key", "left").select("key.id", "text", "kept")
+    kind = docs.schema[id_column].dataType.simpleString()
+    return map_slices(rows, rebuild, f"id {kind}, text string, removed_lines int").select(
+        F.col("id").alias(id_column), F.col("text").alias(text_column), "removed_lines"
     )
