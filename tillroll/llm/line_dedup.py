@@ -7,137 +7,90 @@ rule out most candidates without losing any match, and the similarity of the oth
 computed from the whole lines.
 
 A line goes as soon as one earlier line is similar.  So each line is first compared with
-the most frequent line of its min-hash groups, which settles nearly all members of a
+the most frequent line among those that share one of its rarest words, which settles nearly all members of a
 large family of similar lines; only the others are looked up in the join.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections import Counter
-from itertools import chain
 
-import numpy as np
-import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import scratch_path
-from tillroll.llm.rows import map_slices, utf8
 
-_BLANKS = " \t\n\v\f\r"
+_SPACE = r"[\x20\x09-\x0D]+"
 #: Word counts are kept by hash bucket; the table has this fixed size.
 BUCKETS = 1 << 16
 #: Common words that a candidate pair must have in its prefixes, if the sets are that large.
 SHARED = 2
+#: Rarest words by which lines are grouped around their most frequent one.
+GROUPS = 3
 #: A word's order: its rarity class in the highest byte, then its hash.
 _HASH_BITS = 56
-_HASH = (1 << _HASH_BITS) - 1
 #: Bits of a word that are joined; equal words always meet, and chance matches are verified.
 _JOINED_BITS = (1 << 40) - 1
-#: Odd factors that give independent orders of the words, for the min-hash groups.
-_MIXES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
-class _Codes(dict):
-    """The number of each word, made when first asked for."""
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(text, _SPACE), "")
 
-    def __init__(self, classes: bytes):
-        self.classes = classes
 
-    def __missing__(self, word: bytes) -> int:
-        full = xxhash.xxh64_intdigest(word)
-        self[word] = code = self.classes[full % BUCKETS] << _HASH_BITS | full >> (64 - _HASH_BITS)
-        return code
+def rarity_classes(docs: DataFrame, text_column: str) -> Column:
+    """An array with the logarithm of the word count of each hash bucket, over all texts."""
+    words = docs.select(F.explode(F.split(f"`{text_column}`", _SPACE)).alias("word"))
+    counts = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(BUCKETS)).alias("bucket")).count().collect()
+    classes = ["0"] * BUCKETS
+    for bucket, count in counts:
+        classes[bucket] = str(min(int(count).bit_length(), 127))
+    return F.split(F.lit(",".join(classes)), ",").cast("array<long>")
 
 
-def rarity_classes(docs: DataFrame, text_column: str) -> bytes:
-    """The logarithm of the word count of each hash bucket, over all texts."""
-
-    def run(texts):
-        words = Counter(chain.from_iterable(t.as_py().split() for t in texts))
-        buckets = Counter()
-        for word, count in words.items():
-            buckets[xxhash.xxh64_intdigest(word) % BUCKETS] += count
-        return {"bucket": list(buckets), "n": list(buckets.values())}
-
-    counts = map_slices(docs.select(utf8(text_column)), run, "bucket int, n long").groupBy("bucket").agg(F.sum("n"))
-    classes = bytearray(BUCKETS)
-    for bucket, count in counts.collect():
-        classes[bucket] = min(count.bit_length(), 127)
-    return bytes(classes)
-
-
-def _ranked(text: bytes, codes: _Codes) -> tuple[np.ndarray, np.ndarray]:
-    """Line number and word number of each distinct word of each line, rarest first."""
-    lines = [line.split() for line in text.split(b"\n")]
-    sizes = [len(words) for words in lines]
-    words = np.fromiter(map(codes.__getitem__, chain.from_iterable(lines)), np.int64, sum(sizes))
-    line = np.repeat(np.arange(len(lines)), sizes)
-    order = np.lexsort((words, line))
-    words, line = words[order], line[order]
-    new = np.ones(len(words), bool)
-    new[1:] = (words[1:] != words[:-1]) | (line[1:] != line[:-1])
-    return line[new], words[new]
-
+def _ranked(line: Column, classes: Column) -> Column:
+    """The distinct words of a line as numbers, rarest first."""
+    hashes = F.transform(_words(line), lambda w: F.xxhash64(w))
+    return F.sort_array(
+        F.array_distinct(
+            F.transform(
+                hashes,
+                lambda h: F.shiftleft(F.get(classes, F.pmod(h, F.lit(BUCKETS)).cast("int")), _HASH_BITS).bitwiseOR(
+                    F.shiftrightunsigned(h, 64 - _HASH_BITS)
+                ),
+            )
+        )
+    )
 
-def _described(text: bytes, codes: _Codes, percent: int) -> tuple[np.ndarray, ...]:
-    """Number, size, set hash, parities, prefix length, min-hashes and prefixes of the lines with a word.
 
-    Each word flips one of 64 parities, so sets differ in at least as many words as parities.
-    """
-    line, words = _ranked(text, codes)
-    starts = np.flatnonzero(np.diff(line, prepend=-1))
-    sizes = np.diff(starts, append=len(line))
-    hashes = (words & _HASH).astype(np.uint64)
-    mixed = [hashes * np.uint64(m) for m in _MIXES]
-    flips = np.uint64(1) << (hashes & np.uint64(63))
-    total = np.add.reduceat((mixed[0] ^ mixed[0] >> np.uint64(32)) * np.uint64(_MIXES[1]), starts)
-    prefix = np.minimum(sizes, sizes - -(-sizes * percent // 100) + SHARED)
-    place = np.arange(len(line)) - np.repeat(starts, sizes)
-    return (
-        line[starts],
-        sizes,
-        total.view(np.int64),
-        np.bitwise_xor.reduceat(flips, starts).view(np.int64),
-        prefix,
-        np.stack([np.minimum.reduceat(m, starts).view(np.int64) for m in mixed], axis=1).ravel(),
-        words[place < np.repeat(prefix, sizes)] & _JOINED_BITS,
-    )
+def _signature() -> Column:
+    """64 parities: each word flips one bit, so sets differ in at least as many words as bits."""
 
+    def flip(bits: Column, word: Column) -> Column:
+        bit = word.bitwiseAND(63).cast("int")
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
 
-def _lists(lengths: np.ndarray, values: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), pa.array(values))
+    return F.aggregate("ranked", F.lit(0).cast("long"), flip)
 
 
 def distinct_lines(docs: DataFrame, id_column: str, text_column: str, percent: int) -> DataFrame:
     """One row per distinct word set: its first line (``at``), ``copies`` and description."""
     classes = rarity_classes(docs, text_column)
-
-    def run(ids, texts):
-        codes = _Codes(classes)
-        found = [(k, _described(t.as_py(), codes, percent)) for k, t in enumerate(texts) if t.as_py().strip()]
-        if not found:
-            return {name: [] for name in ("id", "line", "size", "words", "parities", "groups", "prefix")}
-        parts = [np.concatenate(part) for part in zip(*(d for _, d in found))]
-        return {
-            "id": ids.take(pa.array(np.repeat([k for k, _ in found], [len(d[0]) for _, d in found]))),
-            "line": pa.array(parts[0], pa.int32()),
-            "size": pa.array(parts[1], pa.int32()),
-            "words": pa.array(parts[2]),
-            "parities": pa.array(parts[3]),
-            "groups": _lists(np.full(len(parts[0]), len(_MIXES)), parts[5]),
-            "prefix": _lists(parts[4], parts[6]),
-        }
-
-    kind = docs.schema[id_column].dataType.simpleString()
-    schema = f"id {kind}, line int, size int, words long, parities long, groups array<long>, prefix array<long>"
-    lines = map_slices(docs.select(F.col(f"`{id_column}`"), utf8(text_column)), run, schema)
-    first = F.min(F.struct(F.struct("id", "line").alias("at"), "groups", "prefix"))
+    size = F.size("ranked")
+    lines = (
+        docs.select(F.col(f"`{id_column}`").alias("id"), F.posexplode(F.split(f"`{text_column}`", "\n")).alias("line", "own"))
+        .select("id", "line", _ranked(F.col("own"), classes).alias("ranked"))
+        .select(
+            F.struct("id", "line").alias("at"),
+            size.alias("size"),
+            F.xxhash64("ranked").alias("words"),
+            _signature().alias("parities"),
+            F.slice("ranked", 1, size - F.ceil(size * percent / 100).cast("int") + SHARED).alias("prefix"),
+        )
+        .where("size > 0")
+    )
     return (
         lines.groupBy("words", "size", "parities")
-        .agg(first.alias("first"), F.count("*").alias("copies"))
+        .agg(F.min(F.struct("at", "prefix")).alias("first"), F.count("*").alias("copies"))
         .select("first.*", "size", "parities", "copies")
     )
 
@@ -157,8 +110,8 @@ def _possible(x: str, y: str, percent: int) -> Column:
 
 
 def _group_pairs(lines: DataFrame, percent: int) -> DataFrame:
-    """Each line with the closest of the most frequent lines of its min-hash groups."""
-    members = lines.select("at", "size", "parities", "copies", F.explode("groups").alias("group"))
+    """Each line with the closest of the most frequent lines that share one of its rarest words."""
+    members = lines.select("at", "size", "parities", "copies", F.explode(F.slice("prefix", 1, GROUPS)).alias("group"))
     leader = F.min(F.struct((-F.col("copies")).alias("order"), "at", "size", "parities"))
     leaders = members.groupBy("group").agg(leader.alias("x"), F.count("*").alias("n")).where("n > 1")
     y = members.select("group", F.struct("at", "size", "parities").alias("y"))
@@ -180,6 +133,7 @@ def _prefix_pairs(asked: DataFrame, settled: DataFrame, percent: int) -> DataFra
     size, x, y = F.col("size"), F.col("x.size"), F.col("y.size")
     entries, others = (
         side.select("at", "size", "parities", F.posexplode("prefix").alias("place", "word"))
+        .withColumn("word", F.col("word").bitwiseAND(_JOINED_BITS))
         for side in (asked, settled)
     )
     # The smaller set of a pair shares more of its words, so a shorter prefix is enough.
@@ -216,26 +170,14 @@ def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """``at`` of the later lines of all pairs whose whole word sets are similar enough."""
-
-    def run(ids, asked, whole):
-        found = []
-        for k, (numbers, text) in enumerate(zip(asked.to_pylist(), whole)):
-            lines = text.as_py().split(b"\n")
-            for n in numbers:
-                words = set(lines[n].split()) if n < len(lines) else ()
-                found.append((k, n, [xxhash.xxh64_intdigest(w) - (1 << 63) for w in words]))
-        return {
-            "id": ids.take(pa.array([f[0] for f in found], pa.int64())),
-            "line": [f[1] for f in found],
-            "words": [f[2] for f in found],
-        }
-
     asked = pairs.select(F.explode(F.array("earlier", "later")).alias("at"))
     asked = asked.groupBy(F.struct("at.id").alias("key")).agg(F.collect_set("at.line").alias("lines"))
-    kind = texts.schema["key"].dataType["id"].dataType.simpleString()
-    rows = texts.join(asked, "key").select("key.id", "lines", utf8("text"))
-    sets = map_slices(rows, run, f"id {kind}, line int, words array<long>")
-    sets = sets.select(F.struct("id", "line").alias("at"), "words")
+    # Exploding a one-element array splits each text once, not once for every asked line.
+    split = texts.join(asked, "key").select("key.id", "lines", F.explode(F.array(F.split("text", "\n"))).alias("own"))
+    found = F.transform("lines", lambda n: F.struct(n.alias("line"), F.get("own", n).alias("own")))
+    sets = split.select("id", F.explode(found).alias("f")).select(
+        F.struct("id", "f.line").alias("at"), F.array_distinct(_words(F.col("f.own"))).alias("words")
+    )
     both = pairs.join(sets.select(F.col("at").alias("earlier"), F.col("words").alias("a")), "earlier").join(
         sets.select(F.col("at").alias("later"), F.col("words").alias("b")), "later"
     )
@@ -277,20 +219,17 @@ def without_repeated_lines(
     removed.
     """
 
-    def rebuild(ids, texts, kept):
-        made, removed = [], []
-        for text, numbers in zip(texts, kept):
-            lines = (text.as_py() or "").split("\n")
-            numbers = set(numbers.as_py() or ())
-            stays = [line for k, line in enumerate(lines) if k in numbers or not line.strip(_BLANKS)]
-            made.append("\n".join(stays) if text.is_valid else None)
-            removed.append(len(lines) - len(stays))
-        return {"id": ids, "text": made, "removed_lines": removed}
-
     kept = first_lines(docs, id_column, text_column, percent)
     kept = kept.groupBy(F.struct("at.id").alias("key")).agg(F.collect_set("at.line").alias("kept"))
-    rows = _keyed(docs, id_column, text_column).join(kept, "key", "left").select("key.id", "text", "kept")
-    kind = docs.schema[id_column].dataType.simpleString()
-    return map_slices(rows, rebuild, f"id {kind}, text string, removed_lines int").select(
-        F.col("id").alias(id_column), F.col("text").alias(text_column), "removed_lines"
+    lines = F.split("text", "\n")
+    known = F.coalesce("kept", F.array().cast("array<int>"))
+    stays = F.filter(lines, lambda own, k: F.array_contains(known, k) | ~own.rlike(r"[^\x20\x09-\x0D]"))
+    return (
+        _keyed(docs, id_column, text_column)
+        .join(kept, "key", "left")
+        .select(
+            F.col("key.id").alias(id_column),
+            F.array_join(stays, "\n").alias(text_column),
+            F.coalesce(F.size(lines) - F.size(stays), F.lit(0)).alias("removed_lines"),
+        )
     )
