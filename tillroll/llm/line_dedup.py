@@ -77,7 +77,9 @@ def distinct_lines(docs: DataFrame, id_column: str, text_column: str, percent: i
     classes = rarity_classes(docs, text_column)
     size = F.size("ranked")
     lines = (
-        docs.select(F.col(f"`{id_column}`").alias("id"), F.posexplode(F.split(f"`{text_column}`", "\n")).alias("line", "own"))
+        docs.select(
+            F.col(f"`{id_column}`").alias("id"), F.posexplode(F.split(f"`{text_column}`", "\n")).alias("line", "own")
+        )
         .select("id", "line", _ranked(F.col("own"), classes).alias("ranked"))
         .select(
             F.struct("id", "line").alias("at"),
