@@ -250,6 +250,15 @@ def test_personal_data_is_masked_and_clean_text_stays(spark, tagger):
     assert [r["text"] for r in found.orderBy("doc_id").collect()] == [*texts[:3], "mail [EMAIL] or [PHONE].", 'key = "[SECRET]"']
 
 
+def test_cards_next_to_other_numbers_are_found(tagger):
+    # All of these numbers are invented; the cards only pass the checksum.
+    card, grouped = "4539578763621486", "4539 5787 6362 1486"
+    years = " ".join(map(str, range(1990, 2004)))
+    texts = [f"paid {card} {card} today", f"paid {card} 12345 today", f"paid {grouped} {grouped} today", f"in {years} we sold"]
+    found = [personal_data.masked(t, exact + added) for t, (exact, added) in zip(texts, personal_data.find_spans(texts, tagger))]
+    assert found == ["paid [CARD] [CARD] today", "paid [CARD] 12345 today", "paid [CARD] [CARD] today", texts[3]]
+
+
 def test_best_fit_takes_the_tightest_bin_without_a_conflict():
     draw = random.Random(2)
     lengths = sorted((draw.randrange(30) for _ in range(300)), reverse=True)

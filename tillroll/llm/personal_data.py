@@ -148,12 +148,29 @@ def _holds(kind: str, text: str) -> bool:
         return 9 <= len(_digits(text)) <= 15
     if kind == "secret":
         return len(text) >= 20
+    if kind == "card":
+        return _is_card(text)
+    if (kind, 0, len(text)) in pattern_spans(text):
+        return True
     try:
         return kind == "ip" and ipaddress.ip_address(text).version == 6
     except ValueError:
         return False
 
 
+def _cards(text: str, words: list[re.Match]) -> list[list[re.Match]]:
+    """The words of each card in a tagged stretch, which can hold several; none if it is not made of cards alone."""
+    found, at = [], 0
+    while at < len(words):
+        ends = range(min(at + 19, len(words)), at, -1)
+        end = next((e for e in ends if _is_card(text[words[at].start() : words[e - 1].end()])), at)
+        if end == at:
+            return []
+        found.append(words[at:end])
+        at = end
+    return found
+
+
 def find_spans(texts: list[str], tagger: SequenceTagger) -> list[tuple[list[Span], list[Span]]]:
     """For each text the pattern spans and those that the tagger adds beside them."""
     exact = [pattern_spans(t) if _TELLING.search(t) else [] for t in texts]
@@ -168,8 +185,9 @@ def find_spans(texts: list[str], tagger: SequenceTagger) -> list[tuple[list[Span
             place += 1
             while kind and place < len(run) and labels[place] == f"I-{kind}":
                 place += 1
-            if kind:
-                start, end = run[first].start(), run[place - 1].end()
+            own = run[first:place]
+            for words in _cards(texts[k], own) if kind == "card" else [own] if kind else []:
+                start, end = words[0].start(), words[-1].end()
                 lead, trail = _EDGES.match(texts[k][start:end]).end(), len(texts[k][start:end].rstrip("\"'#$%&*,.;:!?)]}"))
                 start, end = start + lead, start + trail
                 if _holds(kind, texts[k][start:end]) and taken[k].isdisjoint(range(start, end)):
