@@ -27,16 +27,34 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return in_known_language(docs, learn_languages(docs))
 
 
+def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows with ``row_key``, which is unique and sorts by id, rows without an id last.
+
+    The keys are written with the rows, so they are the same each time the rows are read.
+    """
+    path = scratch_path(spark, "corpus_pipeline", uuid.uuid4().hex)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    docs.withColumn("row_key", key).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _only(keyed: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows whose keys are in ``kept``, without the keys."""
+    rows = kept.select(F.col("row_key.row").alias("row"))
+    return keyed.join(rows, keyed["row_key.row"] == rows["row"], "left_semi").drop("row_key")
+
+
 def exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the smallest id of equal texts; of rows that share an id, one stays."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").select(docs.columns).dropDuplicates(["doc_id"])
+    """Keep one row of equal texts, that with the smallest id."""
+    keyed = _with_row_keys(spark, docs)
+    return _only(keyed, exact_duplicates(keyed, id_column="row_key").where("kept"))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the smallest id of each group of near-duplicates."""
-    kept = near_duplicates(docs, shingle=4, distance=4).where("component_id = doc_id").select("doc_id")
-    return docs.join(kept, "doc_id").select(docs.columns)
+    """Keep one row of each group of near-duplicates, that with the smallest id."""
+    keyed = _with_row_keys(spark, docs)
+    found = near_duplicates(keyed, id_column="row_key", shingle=4, distance=4)
+    return _only(keyed, found.where("component_id.row = row_key.row"))
 
 
 def personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pytest
 import xxhash
 from pyarrow import fs
 
+import corpus_pipeline
 from tillroll.llm import bpe, chat, language, personal_data, token_files
 from tillroll.llm.exact_dedup import exact_duplicates
 from tillroll.llm.line_dedup import without_repeated_lines
@@ -64,6 +65,16 @@ def test_exact_duplicates_keep_one_of_repeated_and_unnamed_rows(spark):
     assert sorted(kept, key=str) == [(1, 1), (None, None)]
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.exact_copies, corpus_pipeline.near_copies])
+def test_one_row_of_each_text_stays_whatever_its_id(spark, stage):
+    one, two, three = (" ".join(f"{w}{k}" for k in range(50)) for w in "abc")
+    rows = [(None, one), (None, two), (7, two), (7, three), (7, three), (3, three), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = stage(spark, docs, "")
+    assert found.columns == docs.columns
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(None, one), (7, two), (3, three), (3, None)], key=str)
+
+
 def test_fingerprint_takes_the_majority_of_shingle_bits():
     text = "One two  THREE four five\nsix one two three four"
     words = text.lower().split()
