@@ -154,6 +154,14 @@ def test_fragments_encode_like_the_whole_text(byte_file, word_file):
             assert ids(packed) == encoder.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_capitals_with_combining_marks_encode_like_the_whole_text(word_file):
+    words = token_files.word_encoder(word_file)
+    texts = [f"A{chr(c)}{chr(m)}b É{chr(c)}" for c in range(ord("A"), ord("Z") + 1) for m in range(0x300, 0x370)]
+    made = words.encode([token_files.word_fragments(t.encode()) for t in texts])
+    for text, packed in zip(texts, made):
+        assert ids(packed) == words.tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_encoding_and_decoding_restore_odd_texts(spark, byte_file):
     decoded = bpe.decode(bpe.encode(table(spark, ODD_TEXTS), byte_file), byte_file).collect()
     assert {r["doc_id"]: r["text"] for r in decoded} == {k: t or "" for k, t in enumerate(ODD_TEXTS)}

@@ -55,13 +55,27 @@ def word_encoder(path: str) -> WordEncoder:
 _LETTER_THEN_SYMBOL = re.compile(rb"(?<=[a-z])(?=[!-&(-/:-@[-`{-~])")
 
 
+#: A capital that a combining mark may follow.  Some marks join only the small letter to one character.
+_MARKED_CAPITAL = re.compile(rb"([A-Z])(?=[\x80-\xff])")
+
+
+def _lower(text: bytes) -> bytes:
+    """ASCII capitals as small letters, where that leaves the tokenizer's result as it is."""
+    if text.isascii():
+        return text.lower()
+    parts = _MARKED_CAPITAL.split(text)
+    parts[::2] = [part.lower() for part in parts[::2]]
+    return b"".join(parts)
+
+
 def word_fragments(text: bytes) -> list[bytes]:
     """The words of a text, alike where the tokenizer sees no difference.
 
-    It ignores case and always parts a letter from a symbol, so both are
-    settled here and fewer different fragments are left.  Special tokens depend on case.
+    It ignores case, once marks are joined to their letters, and always parts a letter
+    from a symbol, so both are settled here and fewer different fragments are left.
+    Special tokens depend on case.
     """
-    return text.split() if b"<|" in text else _LETTER_THEN_SYMBOL.sub(b" ", text.lower()).split()
+    return text.split() if b"<|" in text else _LETTER_THEN_SYMBOL.sub(b" ", _lower(text)).split()
 
 
 def _checksum(ids: bytes) -> int:
