@@ -236,6 +236,13 @@ def test_languages_are_told_apart_on_held_out_documents(spark, sf001):
     assert set(odd.values()) == {"und"}
 
 
+def test_texts_with_letters_stay_when_no_language_is_labelled(spark):
+    docs = table(spark, [None, "", "12 !", "one two", "中"])
+    samples = language.learn_languages(docs)
+    assert samples == ()
+    assert [r["text"] for r in language.in_known_language(docs, samples).orderBy("doc_id").collect()] == ["one two", "中"]
+
+
 @pytest.fixture(scope="module")
 def tagger():
     return personal_data.train_tagger(personal_data.labelled_examples())

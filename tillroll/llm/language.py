@@ -159,16 +159,20 @@ def identify_languages(
 def in_known_language(
     docs: DataFrame, samples: tuple[tuple[str, str], ...], text_column: str = "text"
 ) -> DataFrame:
-    """The rows whose text has a language, with all their columns; ``und`` texts go."""
+    """The rows whose text has a language, with all their columns; ``und`` texts go.
+
+    Without samples, every text with a letter counts as having one.
+    """
     place = docs.columns.index(text_column)
 
     def run(batches):
         parser = _parser(samples)
         for batch in batches:
-            texts = [t for (column,) in slices([batch.select([place])]) for t in column.to_pylist()]
-            yield batch.filter(pa.array([parser.predict(t or "")[0] != UNKNOWN for t in texts], pa.bool_()))
+            texts = [t or "" for (column,) in slices([batch.select([place])]) for t in column.to_pylist()]
+            known = [parser.predict(t)[0] != UNKNOWN if samples else bool(_WORD.search(t.lower())) for t in texts]
+            yield batch.filter(pa.array(known, pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema) if samples else docs.limit(0)
+    return docs.mapInArrow(run, docs.schema)
 
 
 def held_out(key: Column) -> Column:
