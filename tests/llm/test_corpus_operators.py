@@ -21,7 +21,7 @@ from tillroll.llm.exact_dedup import exact_duplicates
 from tillroll.llm.line_dedup import without_repeated_lines
 from tillroll.llm.packing import best_fit, cut, pack_documents
 from tillroll.llm.quality import host_rates, quality_verdicts
-from tillroll.llm.simhash import close_fingerprints, fingerprint, near_duplicates
+from tillroll.llm.simhash import close_fingerprints, fingerprint, near_duplicates, segment_plan
 
 SCHEMA = "doc_id long, text string, source string, lang string, id string, run string"
 ODD_TEXTS = [None, "", " \n\t", "one", "one", "a b  c\td", "a b c d", "é ü 中", "word " * 5000, "x" * 20_000, "same line\nother\nsame line"]
@@ -98,6 +98,14 @@ def test_every_close_pair_of_fingerprints_is_found(spark):
         assert {tuple(r) for r in close_fingerprints(rows, distance).collect()} == expected
 
 
+def test_every_plan_looks_around_a_segment():
+    for rows in (0, 100, 30_000, 10**6, 10**9):
+        for distance in range(1, 7):
+            radii = [radius for _, _, radius in segment_plan(rows, distance)]
+            assert max(radii) >= 1
+            assert sum(r + 1 for r in radii) == distance + 1
+
+
 def test_near_duplicates_form_components_on_odd_rows(spark):
     draw = random.Random(1)
     base = [f"w{draw.randrange(10_000)}" for _ in range(3000)]

@@ -59,10 +59,10 @@ def segment_plan(rows: int, distance: int) -> list[tuple[int, int, int]]:
     The radii are such that fingerprints beyond the radius in every segment differ in
     more than ``distance`` bits.  Fewer segments mean more look-ups but fewer chance
     matches; the cost of both is weighed for the number of fingerprints.  Every plan
-    finds the same links.
+    finds the same links, and looks around at least one segment if ``distance`` is not 0.
     """
     plans = []
-    for count in range(1, distance + 2):
+    for count in range(1, max(distance, 1) + 1):
         segments, cost, offset = [], 0.0, 0
         for k in range(count):
             width = BITS // count + (k < BITS % count)
