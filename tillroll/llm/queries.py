@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from tillroll.config import scratch_path
 from tillroll.llm import bpe, language, token_files
 from tillroll.llm import personal_data as pii
+from tillroll.llm.alignment import align_tokens, with_link_counts
 from tillroll.llm.exact_dedup import exact_duplicates
 from tillroll.llm.line_dedup import without_repeated_lines
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.quality import quality_verdicts
 from tillroll.llm.simhash import near_duplicates
+from tillroll.llm.vector_search import nearest_vectors
 from tillroll.sources.tables import read_table
 
 
@@ -109,3 +111,16 @@ def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that are similar to an earlier line of the table."""
     return without_repeated_lines(_documents(spark, folder), percent=80)
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary overlap in every document."""
+    aligned = align_tokens(_documents(spark, folder), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
