@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import exact_quotient
+from tillroll.operators.ordering import in_order
 from tillroll.schemas import AMOUNT, require_columns
 
 _DAY_US = 86_400_000_000
@@ -102,6 +103,24 @@ def customer_aggregates(clean: DataFrame) -> DataFrame:
     )
 
 
+def spend_ranking(clean: DataFrame) -> DataFrame:
+    """Place of every customer by spend, and the sales of all customers up to it.
+
+    Equal amounts go by CustomerID.  Amounts are exact decimals until the end, so the last
+    share is exactly 1.
+    """
+    spent = clean.groupBy("CustomerID").agg(_money_sum("TotalAmount").alias("spent"))
+    ranked = in_order(spent, F.desc("spent"), "CustomerID", value="spent")
+    total = float(ranked.agg(F.max("running")).first()[0] or 0)
+    return ranked.select(
+        "CustomerID",
+        F.col("spent").cast("double").alias("Monetary"),
+        (F.col("place") + 1).alias("spend_rank"),
+        F.col("running").cast("double").alias("cumulative_sales"),
+        (F.col("running").cast("double") / F.lit(total)).alias("cumulative_share"),
+    )
+
+
 def customer_main_country(clean: DataFrame) -> DataFrame:
     """Most frequent (clean) country of each customer; ties to the smallest text."""
     return main_country(clean)

@@ -273,6 +273,23 @@ SELECT Country, CAST(rank AS INT) AS rank, CustomerID, m_u / 10000.0 AS Monetary
 FROM (SELECT *, row_number() OVER (PARTITION BY Country ORDER BY m_u DESC, CustomerID) AS rank FROM features)
 WHERE rank <= 10"""
 
+PRODUCT_AFFINITY = f"""WITH {CLEAN_STEPS},
+bought AS (SELECT DISTINCT InvoiceNo, StockCode FROM clean),
+total AS (SELECT count(DISTINCT InvoiceNo) AS n FROM bought),
+sold AS (SELECT StockCode, count(*) AS c FROM bought GROUP BY StockCode),
+both_in AS (SELECT a.StockCode AS pa, b.StockCode AS pb, count(*) AS c
+            FROM bought a JOIN bought b ON a.InvoiceNo = b.InvoiceNo AND a.StockCode < b.StockCode GROUP BY ALL)
+SELECT pa AS product_a, pb AS product_b, both_in.c AS invoices, both_in.c / n AS support,
+       both_in.c / sa.c AS confidence_ab, both_in.c / sb.c AS confidence_ba,
+       (both_in.c / n) / ((sa.c / n) * (sb.c / n)) AS lift
+FROM both_in JOIN sold sa ON pa = sa.StockCode JOIN sold sb ON pb = sb.StockCode, total WHERE both_in.c * 100 >= n"""
+
+SPEND_RANKING = f"""WITH {CLEAN_STEPS},
+spent AS (SELECT CustomerID, sum(amount_u) AS u FROM clean GROUP BY CustomerID)
+SELECT CustomerID, u / 10000.0 AS Monetary, row_number() OVER w AS spend_rank,
+       sum(u) OVER w / 10000.0 AS cumulative_sales, sum(u) OVER w / (SELECT sum(u) FROM spent) AS cumulative_share
+FROM spent WINDOW w AS (ORDER BY u DESC, CustomerID ROWS UNBOUNDED PRECEDING)"""
+
 NULL_COUNTS = " UNION ALL ".join(
     f"SELECT '{c}' AS column, count(*) FILTER (WHERE {c} IS NULL{extra}) AS nulls FROM rfm_snapshot"
     for c, extra in [
@@ -356,6 +373,8 @@ STATEMENTS: dict[str, str] = {
     "sales_by_category": SALES_BY_CATEGORY,
     "country_month_rollup": COUNTRY_MONTH_ROLLUP,
     "top_customers_by_country": TOP_CUSTOMERS_BY_COUNTRY,
+    "product_affinity": PRODUCT_AFFINITY,
+    "spend_ranking": SPEND_RANKING,
     "null_counts": NULL_COUNTS,
     "cluster_type": CLUSTER_TYPE,
     "centre_zscores": CENTRE_ZSCORES,
