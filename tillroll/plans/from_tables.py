@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import AS_OF, scratch_path
-from tillroll.operators import baskets, cleaning, clustering, customers, dashboard, journeys, quality, rfm, segments
+from tillroll.operators import baskets, cleaning, clustering, customers, dashboard, forecasts, journeys, quality, rfm, segments
 from tillroll.plans import feed as feed_plan
 from tillroll.plans import rfm_job as jobs
 from tillroll.plans import segmentation_job as seg
@@ -261,6 +261,11 @@ def match_cancellations(spark, folder):
     return journeys.match_cancellations(normalize_ids(spark, folder))
 
 
+def repurchase_forecast(spark, folder):
+    """Each customer's probability of buying again within 90 days of October 2023."""
+    return forecasts.repurchase_forecast(_clean(spark, folder))
+
+
 def product_affinity(spark, folder):
     """Products that at least one in a hundred invoices holds together."""
     return baskets.product_affinity(_clean(spark, folder))
