@@ -22,7 +22,7 @@ from tillroll.plans import segmentation_job as seg
 from tillroll.schemas import RAW_COLUMNS
 from tillroll.sources import sinks, tables
 from tillroll.sources.csv_exports import read_transactions_csv as parse_csv
-from tillroll.streaming import csv_stream, feed_stream
+from tillroll.streaming import csv_stream, feed_stream, rfm_refresh
 
 
 # Version of the output and checkpoint layout; a change that makes old stream
@@ -36,6 +36,12 @@ def _out(spark: SparkSession, job: str, folder: str) -> str:
     return scratch_path(spark, LAYOUT, job, tag)
 
 
+def _kept(spark: SparkSession, job: str, folder: str, table: str) -> str:
+    """Folder of what ``job`` keeps between runs over a table; a replaced table starts anew."""
+    first = tables.first_file(spark, f"{folder.rstrip('/')}/{table}.parquet")
+    return f"{_out(spark, job, folder)}/{hashlib.sha1(first.encode()).hexdigest()[:12]}"
+
+
 def _raw(spark, folder) -> DataFrame:
     return tables.invoice_lines(spark, folder).select(*RAW_COLUMNS)
 
@@ -450,7 +456,7 @@ def csv_to_rfm_job(spark, folder):
 
 
 def merge_line_feed(spark, folder):
-    return feed_plan.merge_line_feed(spark, tables.line_feed(spark, folder), _out(spark, "merge_line_feed", folder))
+    return feed_plan.merge_line_feed(spark, tables.line_feed(spark, folder), _kept(spark, "merge_line_feed", folder, "line_feed"))
 
 
 def feed_rfm_refresh(spark, folder):
@@ -478,7 +484,7 @@ def _feed_source(folder: str) -> str:
 
 
 def _first_deliveries_table(spark, folder) -> str:
-    base = _out(spark, "feed_stream", folder)
+    base = _kept(spark, "feed_stream", folder, "line_feed")
     sink = f"{base}/first_deliveries"
     feed_stream.ingest_first_deliveries(spark, _feed_source(folder), sink, f"{base}/_checkpoints/first")
     return sink
@@ -490,7 +496,7 @@ def stream_ingest_feed(spark, folder):
 
 def stream_hourly_sales(spark, folder):
     first = _first_deliveries_table(spark, folder)
-    base = _out(spark, "feed_stream", folder)
+    base = _kept(spark, "feed_stream", folder, "line_feed")
     changelog = f"{base}/hourly_changes"
     feed_stream.hourly_sales(spark, first, changelog, f"{base}/_checkpoints/hourly")
     return feed_stream.current_hourly_sales(spark, changelog)
@@ -498,15 +504,22 @@ def stream_hourly_sales(spark, folder):
 
 def late_feed_quarantine(spark, folder):
     first = _first_deliveries_table(spark, folder)
-    base = _out(spark, "feed_stream", folder)
+    base = _kept(spark, "feed_stream", folder, "line_feed")
     sink = f"{base}/late_quarantine"
     feed_stream.late_quarantine(spark, first, sink, f"{base}/_checkpoints/late")
     return spark.read.parquet(sink)
 
 
 def stream_csv_ingest(spark, folder):
-    base = _out(spark, "csv_stream", folder)
+    base = _kept(spark, "csv_stream", folder, "export_files")
     sink = f"{base}/lines"
     source = f"{folder.rstrip('/')}/export_files.parquet"
     csv_stream.ingest_exports(spark, source, sink, f"{base}/_checkpoints/lines")
     return spark.read.parquet(sink)
+
+
+def stream_feed_rfm_refresh(spark, folder):
+    """The RFM table of all invoice lines and the feed, brought up to date by every trigger."""
+    target = _kept(spark, "stream_feed_rfm_refresh", folder, "line_feed")
+    target += "/" + hashlib.sha1(tables.first_file(spark, f"{folder.rstrip('/')}/invoice_lines.parquet").encode()).hexdigest()[:12]
+    return rfm_refresh.refresh_from_feed(spark, _raw(spark, folder), _feed_source(folder), target)

@@ -45,6 +45,18 @@ def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path, None
 
 
+def first_file(spark: SparkSession, path: str) -> str:
+    """Name, size and time of the oldest file of a table.
+
+    It stays the same while files are added, and changes when the table is replaced.
+    """
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = [f for f in fs.listStatus(hpath) if f.isFile() and not f.getPath().getName().startswith(("_", "."))]
+    oldest = min(((f.getModificationTime(), f.getPath().getName(), f.getLen()) for f in files), default=())
+    return " ".join(map(str, oldest))
+
+
 def read_rfm_csv(spark: SparkSession, path: str) -> DataFrame:
     """A saved RFM table (CSV folder with header) back as typed rows.
 

@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """The highest version whose write was completed; the success marker is written last."""
+def latest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The highest version (below ``before``) whose write was completed; the success marker is written last."""
     marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/version=*/_SUCCESS")
     found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
     versions = [int(f.getPath().getParent().getName().partition("=")[2]) for f in found or []]
-    return max(versions, default=None)
+    return max((v for v in versions if before is None or v < before), default=None)
 
 
 def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
