@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain, compress
@@ -29,12 +30,15 @@ from tillroll.llm.bpe import open_tokenizer, token_bytes
 from tillroll.llm.rows import map_slices
 
 #: Memory of each of the two generations of remembered pieces in a worker, about.
-CACHE_BYTES = 130_000_000
+CACHE_BYTES = 100_000_000
 #: Pairs whose counts every task knows; the counts of all others are joined to the texts.
 KNOWN_PAIRS = 1 << 19
 
 #: What stands before an id: others of its side of the group, a new group, the second side.
 _MARKS = ",;|"
+#: Rows whose links are counted or looked up at once; bounds the memory of a task.
+SLICE_ROWS = 1024
+
 _PIECE_SPACE = "▁"
 #: A piece starts at a space that follows no white space.
 _CUT = re.compile(r"(?<=\S)(?= )")
@@ -81,7 +85,8 @@ class Vocabulary:
             model = SentencePieceProcessor(model_file=path)
             names = [model.id_to_piece(k) for k in range(model.get_piece_size())]
             codes = [_BYTE_PIECE.fullmatch(n) for n in names]
-            self.pieces = [bytes([int(c[1], 16)]) if c else n.replace(_PIECE_SPACE, " ").encode() for c, n in zip(codes, names)]
+            spelled = [n.replace(_PIECE_SPACE, " ").encode() for n in names]
+            self.pieces = [bytes([int(c[1], 16)]) if c else s for c, s in zip(codes, spelled)]
             # The model puts a space before each text but the empty one; every piece starts with that space.
             space = [model.piece_to_id(_PIECE_SPACE)]
             self.encode = lambda texts: [i or space for i in model.encode([t[1:] for t in texts], num_threads=1)]
@@ -195,7 +200,13 @@ def align_tokens(
     return map_slices(rows, run, f"id {kind}, {counts}, groups string, links binary").withColumnRenamed("id", id_column)
 
 
-def _pairs(links: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(start, SLICE_ROWS)
+
+
+def _pairs(links: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pairs of ids as ``a + (b << 32)``, which of them each link is, and the links of each row."""
     data = b"".join(links["links"].to_pylist())
     sizes = links["n_links"].to_numpy()
@@ -210,9 +221,10 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     the ``best`` of the second id, ties included."""
 
     def run(batches):
-        for batch in batches:
+        for batch in _parts(batches):
             pairs, link, _ = _pairs(batch)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(np.bincount(link, minlength=len(pairs)))], ["pair", "links"])
+            counts = np.bincount(link, minlength=len(pairs))
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "links"])
 
     found = aligned.select("n_links", "links").mapInArrow(run, "pair long, links long")
     found = found.groupBy("pair").agg(F.sum("links").alias("links")).withColumn("b", F.shiftright("pair", 32)).checkpoint()
@@ -251,13 +263,14 @@ def with_link_counts(aligned: DataFrame, most_known: int = KNOWN_PAIRS) -> DataF
 
     def run(batches):
         pairs, links, best = known.value
-        for batch in batches:
+        for batch in _parts(batches):
             own, link, sizes = _pairs(batch)
             at = np.searchsorted(pairs[:-1], own)
             at[pairs[at] != own] = len(pairs) - 1
             ends = np.cumsum(sizes)
             rare = np.flatnonzero((at == len(pairs) - 1)[link])
-            made = [pa.array(np.diff(np.cumsum(v[at][link], dtype=np.int64)[ends - 1] * (ends > 0), prepend=0)) for v in (links, best)] if len(link) else [pa.array(np.zeros(len(sizes), np.int64))] * 2
+            sums = [np.concatenate([[0], np.cumsum(v[at][link], dtype=np.int64)]) for v in (links, best)]
+            made = [pa.array(np.diff(total[ends], prepend=0)) for total in sums]
             offsets = pa.array(np.concatenate([[0], np.searchsorted(rare, ends)]), pa.int32())
             made.append(pa.ListArray.from_arrays(offsets, pa.array(own[link[rare]])))
             yield pa.RecordBatch.from_arrays([*batch.drop_columns(["links"]).columns, *made], names)
@@ -271,9 +284,10 @@ def with_link_counts(aligned: DataFrame, most_known: int = KNOWN_PAIRS) -> DataF
     rare = rare.groupBy("row").agg(
         F.sum(F.col("count") * F.col("links")).alias("more"), F.sum(F.when(F.col("best"), F.col("count"))).alias("more_best")
     )
-    total = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
     return found.join(rare, "row", "left").select(
-        *[c for c in names if c not in ("row", "count_sum", "n_best", "rare")], total("count_sum", "more"), total("n_best", "more_best")
+        *[c for c in names if c not in ("row", "count_sum", "n_best", "rare")],
+        (F.col("count_sum") + F.coalesce("more", F.lit(0))).alias("count_sum"),
+        (F.col("n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"),
     )
 
 

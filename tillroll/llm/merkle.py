@@ -17,6 +17,8 @@ from math import isqrt
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillroll.operators.ordering import in_order
 
@@ -59,7 +61,16 @@ def lowest_levels(digests: list[str], leaves: int, fanout: int, height: int) ->
     return digests[0], steps
 
 
-def _swap(parts: DataFrame, tree: str, node: Column, rank: Column, holders: Column, lanes: Column, going: Column, fanout: int) -> DataFrame:
+def _swap(
+    parts: DataFrame,
+    tree: str,
+    node: Column,
+    rank: Column,
+    holders: Column,
+    lanes: Column,
+    going: Column,
+    fanout: int,
+) -> DataFrame:
     """One round: partitions below a run of nodes meet, hash their parent and note their siblings.
 
     ``node`` is the number of the node whose digest a partition holds, and ``rank`` its place
@@ -69,15 +80,20 @@ def _swap(parts: DataFrame, tree: str, node: Column, rank: Column, holders: Colu
     own = rank % lanes
     served = F.when(going & (holders < lanes), F.sequence(rank, lanes - 1, holders)).otherwise(F.array(own))
     met = Window.partitionBy(tree, "parent", "lane")
-    others = lambda side: F.array_join(F.transform(F.filter("met", side), lambda x: x["digest"]), "")
+    sides = {
+        "before": F.filter("met", lambda x: x["node"] < F.col("node")),
+        "after": F.filter("met", lambda x: x["node"] > F.col("node")),
+    }
+    step = F.struct(*[F.array_join(F.transform(s, lambda x: x["digest"]), "").alias(n) for n, s in sides.items()])
+    parent = F.sha2(F.concat("step.before", "digest", "step.after"), 256)
     return (
         parts.withColumns({"node": node, "own": own, "going": going, "lane": F.explode(served)})
         .withColumn("parent", F.floor(F.col("node") / fanout))
         .withColumn("met", F.array_sort(F.collect_set(F.struct("node", "digest")).over(met)))
         .where("lane = own")
-        .withColumn("step", F.struct(others(lambda x: x["node"] < F.col("node")).alias("before"), others(lambda x: x["node"] > F.col("node")).alias("after")))
+        .withColumn("step", step)
         .withColumn("proof", F.when(F.col("going"), F.concat("proof", F.array("step"))).otherwise(F.col("proof")))
-        .withColumn("digest", F.when(F.col("going"), F.sha2(F.concat("step.before", "digest", "step.after"), 256)).otherwise(F.col("digest")))
+        .withColumn("digest", F.when(F.col("going"), parent).otherwise(F.col("digest")))
         .select(*parts.columns)
     )
 
@@ -126,7 +142,8 @@ def merkle_manifest(
         first, root, _ = digests(table)
         return first.slice(0, 1).select(["tree", "number", "block", "blocks"]).append_column("digest", pa.array([root]))
 
-    parts = leaves.groupBy("tree", "block").applyInArrow(top, "tree string, number long, block long, blocks long, digest string")
+    schema = "tree string, number long, block long, blocks long, digest string"
+    parts = leaves.groupBy("tree", "block").applyInArrow(top, schema)
     parts = parts.withColumn("proof", F.expr(f"cast(array() as array<{STEP}>)"))
     number, block, blocks = F.col("number"), F.col("block"), F.col("blocks")
     width = F.lit(1).cast("long")
@@ -152,18 +169,17 @@ def merkle_manifest(
         rest = [(s["before"], s["after"]) for s in upper["proof"][0].as_py()]
         proofs = [[{"before": b, "after": a} for b, a in [*own, *rest]] for own in steps]
         made = {n: table[n] for n in ["id", *[f"kept_{k}" for k in range(len(keep))], "leaf"]}
-        made |= {n: pa.array([upper[c][0].as_py()] * table.num_rows, pa.string()) for n, c in (("subroot", "subroot"), ("root", "digest"))}
+        for name, column in (("subroot", "subroot"), ("root", "digest")):
+            made[name] = pa.array([upper[column][0].as_py()] * table.num_rows, pa.string())
         return pa.table(made | {"proof": pa.array(proofs, shape.field("proof").type)})
 
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType
-
     fields = StructType([f for f in leaves.schema if f.name == "id" or f.name.startswith("kept_")])
     fields = fields.add("leaf", "string").add("subroot", "string").add("root", "string")
     fields = StructType([*fields, *StructType.fromDDL(f"proof array<{STEP}>")])
     shape = to_arrow_schema(fields)
     found = leaves.groupBy("tree", "block").cogroup(parts.groupBy("tree", "block")).applyInArrow(prove, fields)
-    return found.select(F.col("id").alias(id_column), *[F.col(f"kept_{k}").alias(c) for k, c in enumerate(keep)], "leaf", "subroot", "root", "proof")
+    kept = [F.col(f"kept_{k}").alias(c) for k, c in enumerate(keep)]
+    return found.select(F.col("id").alias(id_column), *kept, "leaf", "subroot", "root", "proof")
 
 
 def verify_rows(docs: DataFrame, leaf: str, claimed: str, **manifest) -> DataFrame:

@@ -130,7 +130,10 @@ def scan(columns: np.ndarray, queries: np.ndarray, reach: np.ndarray, k: int) ->
         whole = ((columns.T[first] - queries[:, None, :]) ** 2).sum(2).max(1)
         reach = np.minimum(reach, whole)
     reach = reach * (1 + 1e-4) + 1e-9  # single precision
-    limit = lambda done: reach * (done / size * (1 + MARGIN / done**0.5) ** 2 if done < size else 1)
+
+    def limit(done: int) -> np.ndarray:
+        return reach * (done / size * (1 + MARGIN / done**0.5) ** 2 if done < size else 1)
+
     asked, found = np.nonzero(near <= limit(step)[:, None])
     partial = near[asked, found]
     for start in range(step, size, BLOCK_COLUMNS):
@@ -232,16 +235,17 @@ def nearest_vectors(
     units = placed.groupBy("list").agg(F.ceil(F.count("*") / UNIT_VECTORS).alias("parts"))
     wanted = routes.select(F.explode("lists").alias("list")).groupBy("list").count()
     units = F.broadcast(units.join(wanted.select("list", F.ceil(F.col("count") / UNIT_QUERIES).alias("tiles")), "list"))
-    dealt = lambda n: F.pmod(F.xxhash64("vector"), F.col(n))
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    dealt = {n: F.pmod(F.xxhash64("vector"), F.col(n)) for n in ("parts", "tiles")}
+    every = {n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1)) for n in ("parts", "tiles")}
     held = placed.join(units, "list")
-    held = held.select("list", dealt("parts").alias("part"), every("tiles").alias("tile"), "vector", "ids")
+    held = held.select("list", dealt["parts"].alias("part"), every["tiles"].alias("tile"), "vector", "ids")
     sent = routes.withColumn("list", F.explode("lists")).drop("lists").join(units, "list")
-    sent = sent.select("list", every("parts").alias("part"), dealt("tiles").alias("tile"), "query", "vector", "reach")
+    sent = sent.select("list", every["parts"].alias("part"), dealt["tiles"].alias("tile"), "query", "vector", "reach")
 
     def search(table, queries):
         if not (table.num_rows and queries.num_rows):
-            return pa.table({"query": pa.array([], pa.int64()), "ids": table["ids"].slice(0, 0), "score": pa.array([], pa.float64())})
+            none = {"query": queries["query"].slice(0, 0), "ids": table["ids"].slice(0, 0)}
+            return pa.table(none | {"score": pa.array([], pa.float64())})
         x, q = (_matrix(t["vector"], kind).astype(float) for t in (table, queries))
         columns = np.ascontiguousarray(index.turn(x).T)
         turned, reach = index.turn(q, query=True), queries["reach"].to_numpy()
@@ -251,7 +255,8 @@ def nearest_vectors(
             asked, found = scan(columns, turned[part], reach[part], k + 1)
             pairs.append((asked + start, found))
         asked, found = (np.concatenate(p) for p in zip(*pairs))
-        score = np.concatenate([np.einsum("ij,ij->i", q[asked[s]], x[found[s]]) for s in np.array_split(np.arange(len(asked)), len(asked) // 65_536 + 1)])
+        some = np.array_split(np.arange(len(asked)), len(asked) // 65_536 + 1)
+        score = np.concatenate([np.einsum("ij,ij->i", q[asked[s]], x[found[s]]) for s in some])
         return pa.table({"query": queries["query"].take(pa.array(asked)), "ids": table["ids"].take(pa.array(found)), "score": score})
 
     hits = held.groupBy("list", "part", "tile").cogroup(sent.groupBy("list", "part", "tile"))
