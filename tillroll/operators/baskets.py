@@ -42,7 +42,8 @@ def product_affinity(clean: DataFrame, min_support: float = 0.01) -> DataFrame:
     invoices = bought.select("InvoiceNo").distinct().count()
     enough = F.col("invoices") * share.denominator >= F.lit(share.numerator * invoices)
     products = bought.groupBy("StockCode").agg(F.count("*").alias("invoices")).where(enough).checkpoint()
-    baskets = bought.join(products, "StockCode").groupBy("InvoiceNo").agg(F.array_sort(F.collect_list("StockCode")).alias("products"))
+    baskets = bought.join(products, "StockCode").groupBy("InvoiceNo")
+    baskets = baskets.agg(F.array_sort(F.collect_list("StockCode")).alias("products"))
     pairs = _pairs(baskets).groupBy("product_a", "product_b").agg(F.count("*").alias("invoices")).where(enough)
     both, total = F.col("invoices"), F.lit(float(invoices))
     sold = {s: products.select(F.col("StockCode").alias(f"product_{s}"), F.col("invoices").alias(s)) for s in "ab"}

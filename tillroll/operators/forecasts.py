@@ -77,7 +77,8 @@ def repurchase_forecast(clean: DataFrame, cutoff: dt.datetime = CUTOFF, horizon:
     with their usual gap, and their purchases in the last ``horizon``.
     """
     at, as_of, span = F.col("InvoiceDate"), F.col("as_of"), F.lit(horizon)
-    purchases = clean.groupBy("CustomerID", "InvoiceNo", "InvoiceDate").agg(F.sum(F.col("TotalAmount").cast(AMOUNT)).alias("amount"))
+    amount = F.sum(F.col("TotalAmount").cast(AMOUNT)).alias("amount")
+    purchases = clean.groupBy("CustomerID", "InvoiceNo", "InvoiceDate").agg(amount)
     seen = purchases.withColumn("as_of", F.explode(_as_of_times(cutoff, horizon))).where(at < as_of + span)
     before = at < as_of
     known = (

@@ -36,7 +36,11 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     lines = (
         spark.read.option("lineSep", "\n")
         .text(path)
-        .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"), text.alias("text"))
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            text.alias("text"),
+        )
         .withColumn("line", F.monotonically_increasing_id())
         .withColumn("turns", quotes % 2)  # 1 if the line begins or ends a field with line breaks
     )
@@ -50,11 +54,13 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     whole = (F.col("passed") % 2 == 0) & (F.col("turns") == 0)
     parts = lines.where(~whole).groupBy("file", F.floor(F.col("passed") / 2).alias("number"))
     parts = parts.agg(F.array_sort(F.collect_list(F.struct("split", "line", "text"))).alias("parts"))
+    first = F.col("parts")[0]
     joined = parts.select(
-        "file", F.col("parts")[0]["split"].alias("split"), F.col("parts")[0]["line"].alias("line"), F.array_join("parts.text", "\n").alias("text")
+        "file", first["split"].alias("split"), first["line"].alias("line"), F.array_join("parts.text", "\n").alias("text")
     )
     record = F.regexp_replace("text", r"\r\z", "").alias("record")
-    return lines.where(whole).select(*_SPLIT, "line", "text").unionByName(joined).select(*_SPLIT, "line", record).where("record != ''")
+    texts = lines.where(whole).select(*_SPLIT, "line", "text").unionByName(joined)
+    return texts.select(*_SPLIT, "line", record).where("record != ''")
 
 
 def _fields(record: Column) -> Column:
@@ -97,10 +103,14 @@ def import_csv_folder(spark: SparkSession, path: str, output_dir: str) -> Import
     incomplete.write.mode("overwrite").parquet(f"{output_dir}/incomplete_files")
 
     complete = headers.where(F.size(F.array_except(wanted, "header")) == 0)
-    data = records.join(complete, "file").where(F.struct("split", "line") > F.col("head")).withColumn("fields", _fields(F.col("record")))
+    data = records.join(complete, "file").where(F.struct("split", "line") > F.col("head"))
+    data = data.withColumn("fields", _fields(F.col("record")))
     value = {c: _field_value(F.get("fields", F.array_position("header", F.lit(c)).cast("int") - 1)) for c in RAW_COLUMNS}
     quantity, price = value["Quantity"].try_cast("bigint"), value["UnitPrice"].try_cast(PRICE)
-    bad = lambda c, number, form: value[c].isNotNull() & (~value[c].rlike(rf"\A{form}\z") | number.isNull())
+
+    def bad(column: str, number: Column, form: str) -> Column:
+        return value[column].isNotNull() & (~value[column].rlike(rf"\A{form}\z") | number.isNull())
+
     problem = (
         F.when(F.size("fields") != F.size("header"), "fields")
         .when(bad("Quantity", quantity, _WHOLE), "Quantity")
