@@ -40,3 +40,31 @@ def in_order(
         here = Window.partitionBy("_part").orderBy(place).rowsBetween(Window.unboundedPreceding, 0)
         placed = placed.withColumn(running, (F.sum(value).over(here) + F.col("_total")).cast(kind))
     return placed.withColumn(place, row + F.col("_start")).drop("_part", "_start", "_total")
+
+
+def carried_forward(rows: DataFrame, keys: list[str], order: list[str], value: str, name: str = "latest") -> DataFrame:
+    """The rows with the last ``value`` that is not null, up to and including the row, among rows of equal keys.
+
+    This is an as-of join when one side's rows bring the values and the other side's rows
+    have none: each of these finds the latest match before it in ``order``.  The rows are dealt by range
+    of keys and order, so that a frequent key is spread over many tasks; each part hands its last
+    value on to the next.  The keys must not be null.  Rows that are equal in keys and order
+    stand in any order.
+    """
+    dealt = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    dealt = dealt.withColumn("_place", F.monotonically_increasing_id())
+    dealt = dealt.withColumn("_part", F.shiftright("_place", 33)).checkpoint()
+    key, given = F.struct(*keys), F.when(F.col(value).isNotNull(), F.col("_place"))
+    ends = dealt.groupBy("_part").agg(
+        F.min_by(key, "_place").alias("first"), F.max_by(F.struct(key.alias("key"), value), given).alias("last")
+    )
+    handed, last = [], None
+    for part in sorted(ends.collect()):  # a row for each part
+        if last is not None and last["key"] == part["first"]:
+            handed.append((part["_part"], *part["first"], last[value]))
+        last = part["last"] or last
+    schema = dealt.select("_part", *keys, F.col(value).alias("_handed")).schema
+    before = F.broadcast(rows.sparkSession.createDataFrame(handed, schema))
+    here = Window.partitionBy("_part", *keys).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    found = dealt.withColumn(name, F.last(value, ignorenulls=True).over(here)).join(before, ["_part", *keys], "left")
+    return found.select(*rows.columns, F.coalesce(name, "_handed").alias(name))
