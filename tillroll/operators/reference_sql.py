@@ -290,6 +290,43 @@ SELECT CustomerID, u / 10000.0 AS Monetary, row_number() OVER w AS spend_rank,
        sum(u) OVER w / 10000.0 AS cumulative_sales, sum(u) OVER w / (SELECT sum(u) FROM spent) AS cumulative_share
 FROM spent WINDOW w AS (ORDER BY u DESC, CustomerID ROWS UNBOUNDED PRECEDING)"""
 
+_MONTHS = """months AS (SELECT unnest(generate_series(date_trunc('month', min(InvoiceDate)), max(InvoiceDate),
+                        INTERVAL 1 MONTH)) AS m FROM clean)"""
+
+CUSTOMER_CHURN = f"""WITH {CLEAN_STEPS}, {_MONTHS},
+marked AS (SELECT CustomerID, InvoiceDate AS t, CASE WHEN t < lag(t) OVER w + INTERVAL 90 DAY THEN 0 ELSE 1 END AS fresh
+           FROM (SELECT DISTINCT CustomerID, InvoiceDate FROM clean)
+           WINDOW w AS (PARTITION BY CustomerID ORDER BY InvoiceDate)),
+numbered AS (SELECT *, sum(fresh) OVER (PARTITION BY CustomerID ORDER BY t ROWS UNBOUNDED PRECEDING) AS k FROM marked),
+spans AS (SELECT CustomerID, k, min(t) AS b, max(t) + INTERVAL 90 DAY AS e FROM numbered GROUP BY ALL),
+counted AS (
+  SELECT m, count(*) FILTER (b < m AND e >= m) AS opening,
+         count(*) FILTER (k = 1 AND b >= m AND b < m + INTERVAL 1 MONTH) AS new_customers,
+         count(*) FILTER (k > 1 AND b >= m AND b < m + INTERVAL 1 MONTH) AS returned,
+         count(*) FILTER (e >= m AND e < m + INTERVAL 1 MONTH) AS lapsed,
+         count(DISTINCT CustomerID) FILTER (b < m + INTERVAL 1 MONTH AND e >= m) AS active
+  FROM months, spans GROUP BY m)
+SELECT CAST(m AS DATE) AS month, opening, new_customers, returned, lapsed, active,
+       CASE WHEN opening > 0 THEN lapsed / opening END AS churn_rate FROM counted"""
+
+ROLLING_ACTIVE_CUSTOMERS = f"""WITH {CLEAN_STEPS},
+visits AS (SELECT DISTINCT CustomerID, Country, CAST(InvoiceDate AS DATE) AS d FROM clean),
+days AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS day FROM visits),
+grid AS (SELECT day, Country FROM days, (SELECT DISTINCT Country FROM visits))
+SELECT day, grid.Country, count(DISTINCT CustomerID) AS customers
+FROM grid LEFT JOIN visits v ON v.Country = grid.Country AND d <= day AND d > day - 90 GROUP BY ALL
+UNION ALL
+SELECT day, NULL, count(DISTINCT CustomerID) FROM days LEFT JOIN visits ON d <= day AND d > day - 90 GROUP BY ALL"""
+
+DATE_RANGE_CUSTOMERS = f"""WITH {CLEAN_STEPS}, {_MONTHS},
+ranges AS (SELECT a.m AS s, b.m + INTERVAL 1 MONTH AS e FROM months a JOIN months b ON a.m <= b.m),
+firsts AS (SELECT CustomerID, min(InvoiceDate) AS first FROM clean GROUP BY ALL)
+SELECT CAST(s AS DATE) AS range_start, CAST(e - INTERVAL 1 DAY AS DATE) AS range_end, count(CustomerID) AS lines,
+       coalesce(sum(amount_u), 0) / 10000.0 AS sales, count(DISTINCT CustomerID) AS customers,
+       count(DISTINCT CustomerID) FILTER (first < s) AS returning_customers
+FROM ranges LEFT JOIN (SELECT * FROM clean JOIN firsts USING (CustomerID)) ON InvoiceDate >= s AND InvoiceDate < e
+GROUP BY s, e"""
+
 NULL_COUNTS = " UNION ALL ".join(
     f"SELECT '{c}' AS column, count(*) FILTER (WHERE {c} IS NULL{extra}) AS nulls FROM rfm_snapshot"
     for c, extra in [
@@ -375,6 +412,9 @@ STATEMENTS: dict[str, str] = {
     "top_customers_by_country": TOP_CUSTOMERS_BY_COUNTRY,
     "product_affinity": PRODUCT_AFFINITY,
     "spend_ranking": SPEND_RANKING,
+    "customer_churn": CUSTOMER_CHURN,
+    "rolling_active_customers": ROLLING_ACTIVE_CUSTOMERS,
+    "date_range_customers": DATE_RANGE_CUSTOMERS,
     "null_counts": NULL_COUNTS,
     "cluster_type": CLUSTER_TYPE,
     "centre_zscores": CENTRE_ZSCORES,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import AS_OF, scratch_path
-from tillroll.operators import baskets, cleaning, clustering, customers, dashboard, forecasts, journeys, quality, rfm, segments
+from tillroll.operators import activity, baskets, cleaning, clustering, customers, dashboard, forecasts, journeys, quality, rfm, segments
 from tillroll.plans import feed as feed_plan
 from tillroll.plans import rfm_job as jobs
 from tillroll.plans import segmentation_job as seg
@@ -272,6 +272,23 @@ def repurchase_forecast(spark, folder):
     return forecasts.repurchase_forecast(_clean(spark, folder))
 
 
+def customer_churn(spark, folder):
+    """Customers gained, won back and lost in each month."""
+    return activity.customer_churn(_clean(spark, folder))
+
+
+def rolling_active_customers(spark, folder):
+    """Distinct customers of the last 90 days, for every day and country."""
+    return activity.rolling_active_customers(_clean(spark, folder))
+
+
+def date_range_customers(spark, folder):
+    """Distinct and returning customers of any months, answered from a table of daily summaries."""
+    summaries = activity.daily_summaries(_clean(spark, folder))
+    path = sinks.write_parquet(summaries, _out(spark, "date_range_customers", folder))
+    return activity.date_range_customers(spark.read.parquet(path))
+
+
 def product_affinity(spark, folder):
     """Products that at least one in a hundred invoices holds together."""
     return baskets.product_affinity(_clean(spark, folder))
