@@ -1,15 +1,15 @@
 """Language identification by cross-parsing.
 
-Labelled text of each language is held as a suffix automaton.  A text is parsed into
-the longest phrases that occur there; the fewer phrases a language needs, measured in
-bits per character, the closer the text is to it.  Phrases end with the word, so each
-word is parsed once and its counts are remembered.
+Labelled running text of each language is held as a suffix automaton.  A text is parsed
+into the longest phrases that occur there, across words; the fewer phrases a language
+needs, weighted by the bits that name a place in its sample, the closer the text is to it.
 """
 
 from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import chain
 from math import log2
 
 import numpy as np
@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from tillroll.llm.rows import map_slices, slices, utf8
 
 UNKNOWN = "und"
-_WORD = re.compile(r"[^\W\d_]+")
-#: Words remembered by a worker before it starts afresh, and the longest of them.
-_KNOWN_WORDS, _KNOWN_LENGTH = 150_000, 40
+_GAP = re.compile(r"[\W\d_]+")
+#: Characters that are parsed in one go.
+STRETCH = 4096
+#: Entries of a language's table, letters times states; bounds the text that is learned.
+TABLE_SIZE = 5_000_000
 
 
 def suffix_automaton(text: str) -> list[dict[str, int]]:
@@ -66,31 +68,84 @@ def phrases(moves: list[dict[str, int]], text: str) -> int:
 
 
 class CrossParser:
+    """Parses many texts at once against the automata of all languages.
+
+    The automata lie in one table of transitions, a row for each state and a column for each letter.
+    Texts are read side by side, a character of each at a time.
+    """
+
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         self.languages = np.array([language for language, _ in samples])
-        self.automata = [suffix_automaton(text) for _, text in samples]
         self.bits = np.array([log2(len(text) + 1) for _, text in samples])
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def word(self, word: str) -> tuple[int, ...]:
-        counts = tuple(phrases(moves, f" {word} ") for moves in self.automata)
-        if len(word) <= _KNOWN_LENGTH:
-            self.known[word] = counts
-        return counts
-
-    def predict(self, text: str) -> tuple[str, float]:
-        """The language, and by which share its phrases cost less than the runner-up's."""
-        words = _WORD.findall(text.lower())
-        if not words:
-            return UNKNOWN, 0.0
-        if len(self.known) > _KNOWN_WORDS:
-            self.known = {}
-        known, word = self.known, self.word
-        counts = np.array([known.get(w) or word(w) for w in words])
-        costs = counts.sum(axis=0) * self.bits
-        best = int(costs.argmin())
-        others = np.delete(costs, best)
-        return str(self.languages[best]), float(1 - costs[best] / others.min()) if len(others) else 1.0
+        letters = sorted(set("".join(text for _, text in samples)) - {" "})
+        self.width = len(letters) + 2
+        # Columns of all characters: 0 for what is no letter, the last one for letters that no sample has.
+        self.column = np.fromiter((chr(k).isalpha() for k in range(0x110000)), np.uint16, 0x110000) * (self.width - 1)
+        self.column[[ord(c) for c in letters]] = range(1, self.width - 1)
+        rows, self.starts = [np.zeros((1, self.width), np.int32)], []
+        for _, text in samples:
+            moves, first = suffix_automaton(text), sum(map(len, rows))
+            table = np.zeros((len(moves), self.width), np.int32)
+            sizes = [len(m) for m in moves]
+            codes = self.column[np.frombuffer("".join(chain.from_iterable(moves)).encode("utf-32-le"), np.uint32)]
+            states = np.fromiter(chain.from_iterable(m.values() for m in moves), np.int64, sum(sizes))
+            table[np.repeat(np.arange(len(moves)), sizes), codes] = (states + first) * self.width
+            self.starts.append(table[0])
+            rows.append(table)
+        self.table, self.starts = np.concatenate(rows).ravel(), np.array(self.starts)
+
+    def letters(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The columns of all texts' characters, each stretch of non-letters as one, and the text of each."""
+        codes = [np.frombuffer(t.lower().encode("utf-32-le", "replace"), np.uint32) for t in texts]
+        text = np.repeat(np.arange(len(texts)), [len(c) for c in codes])
+        columns = self.column[np.concatenate([*codes, np.empty(0, np.uint32)])]
+        kept = columns > 0
+        kept[1:] |= (columns[:-1] > 0) & (text[1:] == text[:-1])
+        return columns[kept], text[kept]
+
+    def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Phrases of each text in each language, and the letters and gaps of each text.
+
+        A phrase ends at the latest with a stretch of ``STRETCH`` characters.
+        """
+        columns, text = self.letters(texts)
+        sizes = np.bincount(text, minlength=len(texts))
+        pieces = -(-sizes // STRETCH)  # stretches of each text
+        owner = np.repeat(np.arange(len(texts)), pieces)
+        number = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        lengths = np.minimum(sizes[owner] - number * STRETCH, STRETCH)
+        counts = np.zeros((len(self.languages), len(owner)), np.int64)
+        if len(owner):
+            grid = np.zeros((len(owner), lengths.max()), columns.dtype)
+            grid[np.arange(grid.shape[1]) < lengths[:, None]] = columns
+            order = np.argsort(-lengths, kind="stable")
+            grid = np.ascontiguousarray(grid[order].T)
+            open_at = np.searchsorted(-lengths[order], -np.arange(len(grid)))  # stretches longer than each place
+            state = np.zeros(counts.shape, np.int64)
+            found = np.zeros(counts.shape, np.int64)
+            for column, still in zip(grid, open_at.tolist()):
+                column = column[:still]
+                following = self.table[state[:, :still] + column]
+                ended = following == 0
+                found[:, :still] += ended
+                state[:, :still] = np.where(ended, self.starts[:, column], following)
+            counts[:, order] = found
+        total = np.zeros((len(texts), len(self.languages)), np.int64)
+        np.add.at(total, owner, counts.T)
+        return total, sizes
+
+    def predict(self, texts: list[str]) -> list[tuple[str, float, float]]:
+        """Each text's language; by which share its phrases cost less than the runner-up's; and its
+        phrases for each character, near 1 where the language has nothing like it."""
+        counts, sizes = self.phrases(texts)
+        costs = counts * self.bits
+        best = costs.argmin(1)
+        own = np.take_along_axis(costs, best[:, None], 1)[:, 0]
+        np.put_along_axis(costs, best[:, None], np.inf, 1)
+        lead = 1 - own / np.maximum(costs.min(1), 1e-9)
+        strange = np.take_along_axis(counts, best[:, None], 1)[:, 0] / np.maximum(sizes, 1)
+        found = zip(self.languages[best].tolist(), lead.tolist(), strange.tolist(), sizes.tolist())
+        return [(language, score, odd) if size else (UNKNOWN, 0.0, 1.0) for language, score, odd, size in found]
 
 
 @lru_cache(maxsize=1)
@@ -104,10 +159,10 @@ def learn_languages(
     id_column: str = "doc_id",
     text_column: str = "text",
     language_column: str = "lang",
-    documents: int = 60,
+    documents: int = 40,
     longest: int = 10_000,
 ) -> tuple[tuple[str, str], ...]:
-    """The words of a bounded sample of each language, as (language, text).
+    """A bounded sample of each language in lower case, as (language, text).
 
     The sample holds at most ``documents`` whole texts per language, those with the
     smallest hashes of their ids, among texts of at most ``longest`` characters.  Rows
@@ -124,11 +179,13 @@ def learn_languages(
         .select("id", "language")
         .collect()
     )
-    words: dict[str, set[str]] = {r["language"]: set() for r in chosen}
+    texts: dict[str, list[str]] = {r["language"]: [] for r in chosen}
     for row in rows.where(key.isin([r["id"] for r in chosen])).select(language, text).toLocalIterator():
-        if row[0] in words:
-            words[row[0]].update(_WORD.findall(row[1].lower()))
-    return tuple((name, f" {' '.join(sorted(found))} ") for name, found in sorted(words.items()) if found)
+        if row[0] in texts:
+            texts[row[0]].append("".join(c if c.isalpha() else " " for c in _GAP.sub(" ", row[1].lower())).strip())
+    joined = {name: " ".join(sorted(filter(None, found))) for name, found in texts.items()}
+    longest_sample = TABLE_SIZE // (2 * len(set("".join(joined.values()))) + 2)
+    return tuple((name, f" {found[:longest_sample]} ") for name, found in sorted(joined.items()) if found)
 
 
 def identify_languages(
@@ -144,11 +201,8 @@ def identify_languages(
     """
 
     def run(ids, texts):
-        parser = _parser(samples)
-        if not samples:
-            made = [(UNKNOWN, 0.0)] * len(ids)
-        else:
-            made = [parser.predict(t.decode(errors="replace")) for t in texts.to_pylist()]
+        decoded = [t.decode(errors="replace") for t in texts.to_pylist()]
+        made = _parser(samples).predict(decoded) if samples else [(UNKNOWN, 0.0)] * len(ids)
         return {id_column: ids, "lang_pred": [m[0] for m in made], "score": [m[1] for m in made]}
 
     kind = docs.schema[id_column].dataType.simpleString()
@@ -157,19 +211,25 @@ def identify_languages(
 
 
 def in_known_language(
-    docs: DataFrame, samples: tuple[tuple[str, str], ...], text_column: str = "text"
+    docs: DataFrame, samples: tuple[tuple[str, str], ...], text_column: str = "text", most_phrases: float = 0.7
 ) -> DataFrame:
-    """The rows whose text has a language, with all their columns; ``und`` texts go.
+    """The rows whose text is in one of the learned languages, with all their columns.
 
-    Without samples, every text with a letter counts as having one.
+    Texts without a letter go, and so do those that need more than ``most_phrases`` phrases for each character even in
+    the nearest language: another script, or letters at random.  Text in a learned language needs about 0.15.  Without
+    samples, every text with a letter stays.
     """
     place = docs.columns.index(text_column)
 
     def run(batches):
-        parser = _parser(samples)
         for batch in batches:
-            texts = [t or "" for (column,) in slices([batch.select([place])]) for t in column.to_pylist()]
-            known = [parser.predict(t)[0] != UNKNOWN if samples else bool(_WORD.search(t.lower())) for t in texts]
+            known = []
+            for (column,) in slices([batch.select([place])]):
+                texts = [t or "" for t in column.to_pylist()]
+                if samples:
+                    known += [name != UNKNOWN and odd <= most_phrases for name, _, odd in _parser(samples).predict(texts)]
+                else:
+                    known += [any(map(str.isalpha, t)) for t in texts]
             yield batch.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
