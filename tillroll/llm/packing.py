@@ -87,20 +87,21 @@ def pack_documents(
     Returns ``sequence_id``, ``n_words`` and, in one order, ``doc_ids``, ``pieces`` (number
     of the piece in its document) and ``texts``.  Documents with the same text up to white
     space form a duplicate cluster, and so do the pieces of one document.  Documents
-    without a source only conflict by cluster.  Null, empty and blank texts are packed with
+    without a source only conflict by cluster, and those without an id are packed like all others.  Null, empty and blank texts are packed with
     no words; an empty table gives no sequences.
     """
     text = F.col(f"`{text_column}`")
     size = docs.agg(F.count("*"), F.sum(F.octet_length(text))).first()
     shards = max(1, ceil(size[0] / SHARD_DOCUMENTS), ceil((size[1] or 0) / SHARD_BYTES))
 
-    def split(ids, sources, clusters, texts):
+    def split(ids, sources, clusters, unnamed, texts):
         pieces = [(k, n, *p) for k, t in enumerate(texts.to_pylist()) for n, p in enumerate(cut(t, capacity))]
         at = pa.array([p[0] for p in pieces], pa.int64())
         return {
             "id": ids.take(at),
             "source": sources.take(at),
             "cluster": clusters.take(at),
+            "unnamed": unnamed.take(at),
             "piece": [p[1] for p in pieces],
             "words": [p[2] for p in pieces],
             "text": [p[3].decode(errors="replace") for p in pieces],
@@ -111,9 +112,11 @@ def pack_documents(
         F.col(f"`{id_column}`").alias("id"),
         F.col(f"`{source_column}`").cast("string").alias("source"),
         F.xxhash64(normalised(text)).alias("cluster"),
+        # Spreads rows without an id over the shards.
+        F.when(F.col(f"`{id_column}`").isNull(), F.monotonically_increasing_id()).alias("unnamed"),
         utf8(text_column).alias("text"),
     )
-    pieces = map_slices(rows, split, f"id {kind}, source string, cluster long, piece long, words long, text string")
+    pieces = map_slices(rows, split, f"id {kind}, source string, cluster long, unnamed long, piece long, words long, text string")
 
     def pack(key, table):
         listed = table.sort_by([("words", "descending"), ("id", "ascending"), ("piece", "ascending"), ("text", "ascending")])
@@ -127,11 +130,12 @@ def pack_documents(
             "n_words": [sum(column["words"][r] for r in rows) for rows in members.values()],
         }
         for name, source in (("doc_ids", "id"), ("pieces", "piece"), ("texts", "text")):
-            made[name] = [[column[source][r] for r in rows] for rows in members.values()]
+            values = [[column[source][r] for r in rows] for rows in members.values()]
+            made[name] = pa.array(values, pa.list_(table[source].type))
         return pa.table(made)
 
     return (
-        pieces.withColumn("shard", F.pmod(F.xxhash64("id", "piece"), F.lit(shards)))
+        pieces.withColumn("shard", F.pmod(F.xxhash64("id", "piece", "unnamed"), F.lit(shards)))
         .groupBy("shard")
         .applyInArrow(
             pack,

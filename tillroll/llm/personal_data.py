@@ -159,15 +159,14 @@ def _holds(kind: str, text: str) -> bool:
 
 
 def _cards(text: str, words: list[re.Match]) -> list[list[re.Match]]:
-    """The words of each card in a tagged stretch, which can hold several; none if it is not made of cards alone."""
+    """The words of each card in a tagged stretch, which can hold several, and other numbers between them."""
     found, at = [], 0
     while at < len(words):
         ends = range(min(at + 19, len(words)), at, -1)
         end = next((e for e in ends if _is_card(text[words[at].start() : words[e - 1].end()])), at)
-        if end == at:
-            return []
-        found.append(words[at:end])
-        at = end
+        if end > at:
+            found.append(words[at:end])
+        at = max(end, at + 1)
     return found
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.rows import map_slices, utf8
 
 _SYMBOLS = b"#*$%&|<>"
+#: Failing hosts that are sent to all tasks; more of them are joined by a shuffle.
+MOST_SENT = 100_000
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -91,7 +93,8 @@ def quality_verdicts(
     A document fails by itself with fewer than ``min_words`` words, or when more than
     ``max_repeat_percent`` of its words lie in repeated three-word windows.  ``kept`` is
     false for these and for all documents of a host whose shrunk failure rate exceeds
-    ``max_host_rate``.  Documents without a host are judged on their own.
+    ``max_host_rate``.  Documents without a host are judged on their own.  Repeated rows count
+    each; an empty table gives an empty result.
     """
     repeats = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     judged = (
@@ -100,6 +103,9 @@ def quality_verdicts(
         .checkpoint()
     )
     bad = host_rates(judged).where(F.col("failure_rate") > max_host_rate).select("host", "failure_rate")
+    bad = bad.checkpoint()
+    if bad.count() <= MOST_SENT:  # a large host then needs no shuffle
+        bad = F.broadcast(bad)
     return judged.join(bad, "host", "left").select(
         F.col("id").alias(id_column),
         *COUNTS,

@@ -78,6 +78,10 @@ def word_fragments(text: bytes) -> list[bytes]:
     return text.split() if b"<|" in text else _LETTER_THEN_SYMBOL.sub(b" ", _lower(text)).split()
 
 
+#: Stands for a document without an id; such documents come first.
+UNNAMED = -(1 << 63)
+
+
 def _checksum(ids: bytes) -> int:
     return xxhash.xxh64_intdigest(ids) & 0xFFFFFFFF
 
@@ -151,7 +155,8 @@ def write_token_files(
     the tokens in all files before.  The tokenizer must drop white space and case, and part
     letters from symbols.  A task that is run again writes a file of its own, and only the
     files named here count.  Null texts
-    count as empty; documents need an integer id.
+    count as empty.  Ids are integers; documents without one come first, and those that share one follow
+    each other by a hash of their texts.
     """
 
     end = np.array([end_id], PACKED).tobytes()
@@ -176,10 +181,12 @@ def write_token_files(
         made = {"part": [part], "file": [name], "documents": [documents], "tokens": [tokens]}
         yield pa.RecordBatch.from_pydict(made)
 
-    rows = docs.select(F.col(f"`{id_column}`").cast("long").alias("id"), utf8(text_column).alias("text"))
+    key = F.coalesce(F.col(f"`{id_column}`").cast("long"), F.lit(UNNAMED)).alias("id")
+    rows = docs.select(key, utf8(text_column).alias("text"))
+    order = ["id", F.xxhash64("text")]
     files = (
-        rows.repartitionByRange("id")
-        .sortWithinPartitions("id")
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .mapInArrow(write, "part long, file string, documents long, tokens long")
         .checkpoint()
     )
@@ -201,7 +208,8 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                     ends = start + np.cumsum([len(i) // 4 for i in ids])
                     starts = [start, *ends[:-1].tolist()]
                     start = int(ends[-1])
-                    yield pa.RecordBatch.from_pydict({"doc_id": keys, "start": starts, "ids": ids})
+                    names = pa.array(keys, mask=keys == UNNAMED)
+                    yield pa.RecordBatch.from_pydict({"doc_id": names, "start": starts, "ids": ids})
 
     return (
         files.select("file", "start")
