@@ -158,14 +158,25 @@ def _holds(kind: str, text: str) -> bool:
         return False
 
 
-def _cards(text: str, words: list[re.Match]) -> list[list[re.Match]]:
-    """The words of each card in a tagged stretch, which can hold several, and other numbers between them."""
+#: A card number as issuers write it, in one piece or in groups of four, with punctuation around it.
+_PLAIN_CARD = re.compile(r"^\W*[3-6][0-9]{3}(?:[0-9]{8,15}|(?:[ -][0-9]{4}){3})\W*$")
+
+
+def _cards(text: str, words: list[re.Match], plain: bool = False) -> list[list[re.Match]]:
+    """The words of each card in a tagged stretch, which can hold several.
+
+    If the stretch is not made of cards alone, only ``plain`` ones count: those that begin and are grouped as
+    cards usually are.  Rows of years and the like then stay.
+    """
     found, at = [], 0
     while at < len(words):
         ends = range(min(at + 19, len(words)), at, -1)
-        end = next((e for e in ends if _is_card(text[words[at].start() : words[e - 1].end()])), at)
+        parts = ((e, text[words[at].start() : words[e - 1].end()]) for e in ends)
+        end = next((e for e, part in parts if _is_card(part) and (not plain or _PLAIN_CARD.search(part))), at)
         if end > at:
             found.append(words[at:end])
+        elif not plain:
+            return _cards(text, words, plain=True)
         at = max(end, at + 1)
     return found
 
