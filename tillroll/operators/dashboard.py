@@ -93,7 +93,7 @@ def sales_summary(clean: DataFrame) -> DataFrame:
     of each invoice's mean line amount; ``mean_invoice_total`` is sales divided
     by invoices.
     """
-    return _summary_from_facts(line_facts(clean), _products(clean))
+    return _summary_from_facts(invoice_facts(clean), _products(clean))
 
 
 def _by_country(facts: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def _by_country(facts: DataFrame) -> DataFrame:
 
 def sales_by_country(clean: DataFrame) -> DataFrame:
     """Per country: lines (``transaction_count``), distinct customers, sales, distinct invoices."""
-    return _by_country(line_facts(clean))
+    return _by_country(invoice_facts(clean))
 
 
 def sales_by_country_approx(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -138,7 +138,7 @@ def sales_by_month(clean: DataFrame) -> DataFrame:
     figure the dashboard has always shown; ``Distinct_Customers`` is the true
     number of customers of the month.
     """
-    return _by_month(line_facts(clean))
+    return _by_month(invoice_facts(clean))
 
 
 def _by_weekday(facts: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def _by_weekday(facts: DataFrame) -> DataFrame:
 
 def sales_by_weekday(clean: DataFrame) -> DataFrame:
     """Per weekday with sales: lines, sales, distinct customers and the short day name."""
-    return _by_weekday(line_facts(clean))
+    return _by_weekday(invoice_facts(clean))
 
 
 def _by_hour(facts: DataFrame) -> DataFrame:
@@ -165,7 +165,7 @@ def _by_hour(facts: DataFrame) -> DataFrame:
 
 def sales_by_hour(clean: DataFrame) -> DataFrame:
     """Per hour of day with sales: lines, sales and distinct customers."""
-    return _by_hour(line_facts(clean))
+    return _by_hour(invoice_facts(clean))
 
 
 def sales_by_category(clean: DataFrame) -> DataFrame:

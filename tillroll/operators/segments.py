@@ -70,17 +70,17 @@ def _model_window(model_col: str) -> Window:
 
 
 def cluster_type(centres: DataFrame, model_col: str = "model_id") -> DataFrame:
-    """Type of each centre against the unweighted mean of its model's centres."""
+    """Type of each centre against the unweighted mean of its model's centres.
+
+    Centres are compared as decimals, so that the mean of equal values is that value.
+    """
     w = _model_window(model_col)
+    exact = {m: F.col(m).cast("decimal(30,10)") for m in METRICS}
     typed = centres.select(
         model_col,
         "Cluster",
-        F.col("Recency").alias("R"),
-        F.col("Frequency").alias("F"),
-        F.col("Monetary").alias("M"),
-        F.avg("Recency").over(w).alias("mR"),
-        F.avg("Frequency").over(w).alias("mF"),
-        F.avg("Monetary").over(w).alias("mM"),
+        *[value.alias(m[0]) for m, value in exact.items()],
+        *[F.avg(value).over(w).alias(f"m{m[0]}") for m, value in exact.items()],
     )
     return typed.select(model_col, "Cluster", _chain(TYPE_RULES, DEFAULT_TYPE).alias("Cluster_Type"))
 

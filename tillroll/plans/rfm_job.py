@@ -1,6 +1,6 @@
 """Batch jobs from invoice lines to the RFM table and its companion outputs.
 
-``rfm_job`` cleans the lines once (persisted), scores customers and writes:
+``rfm_job`` cleans the lines once, scores customers and writes:
 
 * ``customer_segments``   the saved RFM table (CSV with header, text columns)
 * ``dashboard``           the nested dashboard record (JSON)
@@ -46,11 +46,13 @@ class RfmJobResult:
 
 
 def score_lines(lines: DataFrame, as_of: _dt.datetime | str = AS_OF) -> tuple[DataFrame, DataFrame]:
-    """Clean and score raw lines; returns (clean lines, scored customers), both persisted."""
-    run = run_cleaning(lines)
-    clean = run.clean.checkpoint()
-    scored = rfm_table(clean, as_of).checkpoint()
-    return clean, scored
+    """Clean and score raw lines; returns (clean lines, scored customers).
+
+    The cleaning keeps the prepared lines and the scoring keeps the customers' metrics; what is
+    left to do from there is cheaper than writing it again.
+    """
+    clean = run_cleaning(lines).clean
+    return clean, rfm_table(clean, as_of)
 
 
 def write_rfm_outputs(clean: DataFrame, scored: DataFrame, rfm: DataFrame, output_dir: str) -> dict[str, str]:
@@ -76,7 +78,7 @@ def rfm_job(lines: DataFrame, output_dir: str, as_of: _dt.datetime | str = AS_OF
     """Raw invoice lines to the 13-column RFM table, writing the four outputs."""
     require_columns(lines, RAW_COLUMNS, "invoice lines")
     clean, scored = score_lines(lines.select(*RAW_COLUMNS), as_of)
-    rfm = publish_rfm(scored).checkpoint()
+    rfm = publish_rfm(scored)
     outputs = write_rfm_outputs(clean, scored, rfm, output_dir)
     return RfmJobResult(rfm, clean, outputs)
 

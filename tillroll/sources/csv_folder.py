@@ -86,9 +86,9 @@ def import_csv_folder(spark: SparkSession, path: str, output_dir: str) -> Import
       ``outcome=damaged`` records with more or fewer fields than the header, or with a quantity or price
       that is no number or too large, each with its ``file``, text and ``problem``;
     * ``incomplete_files``: files without one of the eight columns, which are set aside whole,
-      and the ``missing`` columns.  An empty file lacks all of them.
+      and the ``missing`` columns.
 
-    ``file_id`` is the number that names the file, null if the name is another.
+    Empty files are passed over.  ``file_id`` is the number that names the file, null if the name is another.
     """
     records = csv_records(spark, path)
     first = F.min_by("record", F.struct("split", "line"))
@@ -96,10 +96,8 @@ def import_csv_folder(spark: SparkSession, path: str, output_dir: str) -> Import
     headers = records.groupBy("file").agg(first.alias("record"), F.min(F.struct("split", "line")).alias("head"))
     headers = headers.select("file", "head", named.alias("header")).checkpoint()
 
-    files = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("file"))
     wanted = F.array(*[F.lit(c) for c in RAW_COLUMNS])
-    missing = F.array_except(wanted, F.coalesce("header", F.array().cast("array<string>")))
-    incomplete = files.join(headers, "file", "left").select("file", missing.alias("missing")).where(F.size("missing") > 0)
+    incomplete = headers.select("file", F.array_except(wanted, "header").alias("missing")).where(F.size("missing") > 0)
     incomplete.write.mode("overwrite").parquet(f"{output_dir}/incomplete_files")
 
     complete = headers.where(F.size(F.array_except(wanted, "header")) == 0)
