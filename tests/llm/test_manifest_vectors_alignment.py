@@ -16,7 +16,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tillroll.llm import alignment, language, merkle, packing, queries, vector_search
+from tillroll.llm import alignment, language, line_dedup, merkle, packing, queries, vector_search
 
 
 def digest(*parts):
@@ -190,3 +190,13 @@ def test_rows_without_an_id_are_packed_evenly(spark):
     packed = packing.pack_documents(docs, 64)
     assert packed.selectExpr("sum(size(doc_ids))").first()[0] == 5000
     assert packed.selectExpr("sequence_id >> 32 AS shard", "size(doc_ids) AS n").groupBy("shard").sum("n").count() > 1
+
+
+def test_unique_lines_stay_whatever_the_ids(spark):
+    common = " ".join(f"w{k}" for k in range(20))
+    unique = "totally unique words stand here"
+    for one, two in ((7, 7), (None, None), (7, None)):
+        rows = [(1, common), (one, f"{common} more"), (two, unique), (two, unique), (two, None)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+        found = Counter(tuple(r) for r in line_dedup.without_repeated_lines(docs).collect())
+        assert found == Counter([(1, common, 0), (one, "", 1), (two, unique, 0), (two, unique, 0), (two, None, 0)])

@@ -164,6 +164,13 @@ def _prefix_pairs(asked: DataFrame, settled: DataFrame, percent: int) -> DataFra
     )
 
 
+def _documents(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """``document`` and ``text``: rows with one id, or without an id, are told apart by a hash of their texts."""
+    key, text = F.col(f"`{id_column}`"), F.col(f"`{text_column}`").cast("string")
+    document = F.struct(key.isNull().alias("unnamed"), key.alias("id"), F.xxhash64(text).alias("mark"))
+    return docs.select(document.alias("document"), text.alias("text"))
+
+
 def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """``key`` and ``text``; a key is never null, so all joins on it share one shuffle of the texts."""
     key = F.struct(F.col(f"`{id_column}`").alias("id"))
@@ -189,9 +196,9 @@ def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 
 def first_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80) -> DataFrame:
-    """``at`` (id and line, from 0) of every line with a word that is similar to no earlier one.
+    """``at`` (document and line, from 0) of every line with a word that is similar to no earlier one.
 
-    Lines are earlier by document id and then by place.  Similar means a Jaccard
+    ``id_column`` must tell the documents apart.  Lines are earlier by it and then by place.  Similar means a Jaccard
     similarity of at least ``percent`` of their word sets, so order and repeats of words
     do not matter.
     """
@@ -217,20 +224,22 @@ def without_repeated_lines(
 
     A line is repeated if an earlier line of the table is similar (see ``first_lines``).
     Every document returns, also one that loses all its lines; a null text stays null, and
-    lines without a word stay.  Documents that share an id are taken as one when lines are
-    removed.
+    lines without a word stay.  Lines are earlier by document id and then by place; documents
+    without an id come last, and those that share one go by a hash of their texts.  Repeated rows with one id and
+    text are one document, so both keep the same lines.
     """
 
-    kept = first_lines(docs, id_column, text_column, percent)
+    docs = _documents(docs, id_column, text_column)
+    kept = first_lines(docs, "document", "text", percent)
     kept = kept.groupBy(F.struct("at.id").alias("key")).agg(F.collect_set("at.line").alias("kept"))
     lines = F.split("text", "\n")
     known = F.coalesce("kept", F.array().cast("array<int>"))
     stays = F.filter(lines, lambda own, k: F.array_contains(known, k) | ~own.rlike(r"[^\x20\x09-\x0D]"))
     return (
-        _keyed(docs, id_column, text_column)
+        _keyed(docs, "document", "text")
         .join(kept, "key", "left")
         .select(
-            F.col("key.id").alias(id_column),
+            F.col("key.id.id").alias(id_column),
             F.array_join(stays, "\n").alias(text_column),
             F.coalesce(F.size(lines) - F.size(stays), F.lit(0)).alias("removed_lines"),
         )
