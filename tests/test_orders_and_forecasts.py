@@ -16,7 +16,7 @@ from tillroll.operators.ordering import carried_forward, in_order
 from tillroll.plans import from_tables as q
 from tillroll.schemas import FEED_SCHEMA, RAW_COLUMNS
 from tillroll.sources import tables
-from tillroll.streaming import rfm_refresh
+from tillroll.streaming import rfm_refresh, sessions
 
 
 def test_places_and_sums_run_over_all_parts(spark):
@@ -79,6 +79,22 @@ def test_rfm_table_equals_a_full_scoring_after_every_trigger(spark, sf0001):
     assert sorted(map(str, again.current().collect())) == sorted(map(str, full.collect()))
 
 
+def test_sessions_do_not_depend_on_how_the_feed_is_cut(spark, sf0001):
+    feed = tables.line_feed(spark, sf0001).toPandas().sort_values(["received_at", "batch_id"], kind="stable")
+    landing, kept = tempfile.mkdtemp(prefix="feed-landing-"), tempfile.mkdtemp(prefix="sessions-")
+    for start in range(0, len(feed), 500):
+        time.sleep(0.05)  # files are taken in the order of their times
+        part = spark.createDataFrame(feed.iloc[start : start + 500], FEED_SCHEMA)
+        part.coalesce(1).write.mode("append").parquet(landing)
+        table = sessions.customer_sessions(spark, landing, kept)
+    whole = sorted(map(str, q.stream_customer_sessions(spark, sf0001).collect()))
+    assert sorted(map(str, table.collect())) == whole
+    state = sessions.SessionTable(spark, kept)
+    assert 0 < spark.read.parquet(state.finished).count() and state._last_open().count() < len(whole)
+    state.add(part, 3)  # the last trigger again, as after a stop
+    assert sorted(map(str, state.current().collect())) == whole
+
+
 def test_a_replaced_feed_is_read_anew(spark, sf0001, odd):
     folder = tempfile.mkdtemp(prefix="tables-")
     for source, rows in ((sf0001, 400), (odd, 700)):

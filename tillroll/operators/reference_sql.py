@@ -327,6 +327,20 @@ SELECT CAST(s AS DATE) AS range_start, CAST(e - INTERVAL 1 DAY AS DATE) AS range
 FROM ranges LEFT JOIN (SELECT * FROM clean JOIN firsts USING (CustomerID)) ON InvoiceDate >= s AND InvoiceDate < e
 GROUP BY s, e"""
 
+CUSTOMER_SESSIONS = f"""WITH
+first AS (SELECT * FROM line_feed QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY received_at, batch_id) = 1),
+timed AS (SELECT *, {_NORMALIZED_ID} AS customer, strptime(InvoiceDate, '%m/%d/%Y %H:%M') AS t FROM first),
+counted AS (SELECT * FROM timed WHERE NOT starts_with(InvoiceNo, 'C') AND Quantity > 0 AND UnitPrice > 0
+            AND customer IS NOT NULL AND received_at <= date_trunc('hour', t) + INTERVAL 49 HOUR),
+times AS (SELECT DISTINCT customer, t FROM counted),
+marked AS (SELECT *, CASE WHEN t <= lag(t) OVER (PARTITION BY customer ORDER BY t) + INTERVAL 24 HOUR THEN 0 ELSE 1 END AS b
+           FROM times),
+numbered AS (SELECT customer, t, sum(b) OVER (PARTITION BY customer ORDER BY t) AS k FROM marked)
+SELECT customer AS CustomerID, min(t) AS session_start, max(t) AS session_end, count(DISTINCT InvoiceNo) AS invoices,
+       count(*) AS lines, CAST(sum(Quantity) AS BIGINT) AS units,
+       sum(Quantity * CAST(round(UnitPrice * 10000) AS BIGINT)) / 10000.0 AS sales
+FROM counted JOIN numbered USING (customer, t) GROUP BY customer, k"""
+
 NULL_COUNTS = " UNION ALL ".join(
     f"SELECT '{c}' AS column, count(*) FILTER (WHERE {c} IS NULL{extra}) AS nulls FROM rfm_snapshot"
     for c, extra in [
@@ -413,6 +427,7 @@ STATEMENTS: dict[str, str] = {
     "product_affinity": PRODUCT_AFFINITY,
     "spend_ranking": SPEND_RANKING,
     "customer_churn": CUSTOMER_CHURN,
+    "stream_customer_sessions": CUSTOMER_SESSIONS,
     "rolling_active_customers": ROLLING_ACTIVE_CUSTOMERS,
     "date_range_customers": DATE_RANGE_CUSTOMERS,
     "null_counts": NULL_COUNTS,

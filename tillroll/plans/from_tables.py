@@ -22,7 +22,7 @@ from tillroll.plans import segmentation_job as seg
 from tillroll.schemas import RAW_COLUMNS
 from tillroll.sources import sinks, tables
 from tillroll.sources.csv_exports import read_transactions_csv as parse_csv
-from tillroll.streaming import csv_stream, feed_stream, rfm_refresh
+from tillroll.streaming import csv_stream, feed_stream, rfm_refresh, sessions
 
 
 # Version of the output and checkpoint layout; a change that makes old stream
@@ -540,3 +540,10 @@ def stream_feed_rfm_refresh(spark, folder):
     target = _kept(spark, "stream_feed_rfm_refresh", folder, "line_feed")
     target += "/" + hashlib.sha1(tables.first_file(spark, f"{folder.rstrip('/')}/invoice_lines.parquet").encode()).hexdigest()[:12]
     return rfm_refresh.refresh_from_feed(spark, _raw(spark, folder), _feed_source(folder), target)
+
+
+def stream_customer_sessions(spark, folder):
+    """Customers' purchases from the feed, joined into sessions as they arrive."""
+    return sessions.customer_sessions(
+        spark, _feed_source(folder), _kept(spark, "stream_customer_sessions", folder, "line_feed")
+    )
