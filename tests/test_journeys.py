@@ -35,6 +35,49 @@ def test_cohorts_add_up(spark, sf0001):
     assert abs(sum(r["sales"] for r in rows) - total["total_sales"]) < 1e-6 * total["total_sales"]
 
 
+def test_returns_take_back_the_latest_units(spark, sf0001):
+    def time(r):
+        return dt.datetime.strptime(r["InvoiceDate"], "%m/%d/%Y %H:%M")
+
+    given = q.normalize_ids(spark, sf0001)
+    made_up = [("1", 5, "1/3/2022 9:00"), ("2", 3, "1/4/2022 9:00"), ("C3", -4, "1/5/2022 9:00"), ("C0", -9, "1/2/2022 9:00")]
+    rows = [(n, "A", "TEA", units, at, 2.0, "x", "F") for n, units, at in made_up]
+    lines = given.unionByName(spark.createDataFrame(rows, given.schema)).checkpoint()
+    held, taken, sold = defaultdict(list), defaultdict(int), defaultdict(int)
+    for r in sorted(lines.collect(), key=lambda r: (time(r), r["InvoiceNo"].startswith("C"))):
+        stack, key = held[r["CustomerID"], r["StockCode"]], (r["CustomerID"], r["StockCode"], time(r))
+        if r["InvoiceNo"].startswith("C"):
+            for _ in range(min(max(-r["Quantity"], 0), len(stack))):
+                taken[stack.pop()] += 1
+        elif r["Quantity"] > 0 and r["UnitPrice"] > 0:
+            stack += [key] * r["Quantity"]
+            sold[key] += r["Quantity"]
+    found = {(r["CustomerID"], r["StockCode"], r["sold_at"]): r for r in journeys.net_sales(lines).collect()}
+    assert {k: (r["units"], r["returned_units"]) for k, r in found.items()} == {k: (n, taken[k]) for k, n in sold.items()}
+    assert [r["returned_units"] for k, r in sorted(found.items()) if k[:2] == ("x", "A")] == [1, 3]
+    assert all(abs(r["net_sales"] - r["sales"] * (1 - r["returned_units"] / r["units"])) < 1e-6 for r in found.values())
+
+
+def test_backtest_counts_buyers_of_the_month_after(spark, sf0001):
+    clean = q.clean_transactions(spark, sf0001).checkpoint()
+    months = defaultdict(float)
+    for r in clean.collect():
+        months[r["CustomerID"], r["InvoiceDate"].year, r["InvoiceDate"].month] += r["TotalAmount"]
+    expected = defaultdict(lambda: [0, 0, 0.0])
+    for r in q.rfm_monthly_history(spark, sf0001).collect():
+        own = expected[r["as_of"], r["RFM_Score"]]
+        spent = months.get((r["CustomerID"], r["as_of"].year, r["as_of"].month))
+        own[0], own[1], own[2] = own[0] + 1, own[1] + (spent is not None), own[2] + (spent or 0)
+    found = {(r["as_of"], r["RFM_Score"]): r for r in q.segment_backtest(spark, sf0001).collect()}
+    expected = {k: v for k, v in expected.items() if k[0] < dt.datetime(2024, 1, 1)}
+    assert {k: (r["customers"], r["buyers"]) for k, r in found.items()} == {k: tuple(v[:2]) for k, v in expected.items()}
+    assert all(abs(found[k]["sales"] - v[2]) < 1e-6 for k, v in expected.items())
+    for as_of in {k[0] for k in found}:
+        rows = [r for k, r in found.items() if k[0] == as_of]
+        usual = sum(r["buyers"] for r in rows) / sum(r["customers"] for r in rows)
+        assert all(r["lift"] is None if not usual else abs(r["lift"] * usual - r["buying_rate"]) < 1e-9 for r in rows)
+
+
 def test_cancellations_name_the_latest_earlier_sale(spark, sf0001):
     def time(r):
         return dt.datetime.strptime(r["InvoiceDate"], "%m/%d/%Y %H:%M")

@@ -54,6 +54,20 @@ def test_forecast_tells_buyers_and_ignores_later_lines(spark, sf001):
     assert alone == pytest.approx({r["CustomerID"]: r["probability"] for r in rows}, abs=1e-9)
 
 
+def test_demand_forecast_beats_last_year_and_ignores_later_lines(spark, sf001):
+    clean = q.clean_transactions(spark, sf001).checkpoint()
+    at, year = F.col("InvoiceDate"), dt.timedelta(days=365)
+    start, end = (F.lit(t - year).cast("timestamp_ntz") for t in (forecasts.CUTOFF, forecasts.CUTOFF + forecasts.HORIZON))
+    before = dict(clean.where((at >= start) & (at < end)).groupBy("StockCode").agg(F.sum("Quantity")).collect())
+    rows = forecasts.product_demand_forecast(clean).collect()
+    assert all(r["units_forecast"] >= 0 for r in rows)
+    error = sum(abs(r["units_forecast"] - r["units_sold"]) for r in rows)
+    assert error < sum(abs(before.get(r["StockCode"], 0) - r["units_sold"]) for r in rows)
+    past = clean.where(at < F.lit(forecasts.CUTOFF).cast("timestamp_ntz"))
+    alone = {r["StockCode"]: r["units_forecast"] for r in forecasts.product_demand_forecast(past).collect()}
+    assert alone == pytest.approx({r["StockCode"]: r["units_forecast"] for r in rows}, abs=1e-6)
+
+
 def test_forecast_without_examples_is_even(spark, sf0001):
     clean = q.clean_transactions(spark, sf0001)
     early = forecasts.repurchase_forecast(clean, cutoff=dt.datetime(2022, 1, 20)).collect()

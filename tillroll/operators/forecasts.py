@@ -108,3 +108,83 @@ def repurchase_forecast(clean: DataFrame, cutoff: dt.datetime = CUTOFF, horizon:
     return known.where(now).select(
         "CustomerID", "Recency", "Frequency", "Monetary", "bought", probability(list(features), weights).alias("probability")
     )
+
+
+def fit_amount(examples: DataFrame, features: Sequence[str], amount: str, ridge: float = 1e-3) -> np.ndarray:
+    """Weights of the features, none below 0, for small absolute errors of the amount.
+
+    Least squares are repeated with each example weighted by the inverse of its last error.  Every step is one
+    pass, in which each task adds up its share.
+    """
+    size = len(features)
+    weights = np.full(size, 1 / size)
+    columns = examples.select(*[F.col(c).cast("double") for c in (*features, amount)])
+
+    def sums(batches):
+        total = np.zeros((size, size + 1))
+        for batch in batches:
+            table = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+            x, y = table[:, :-1], table[:, -1]
+            w = 1 / np.maximum(np.abs(y - x @ weights), 1)
+            total += (x * w[:, None]).T @ table
+        yield pa.RecordBatch.from_arrays([pa.array(range(total.size)), pa.array(total.ravel())], ["place", "value"])
+
+    for _ in range(12):
+        total = np.zeros(size * (size + 1))
+        for place, value in columns.mapInArrow(sums, "place long, value double").groupBy("place").agg(F.sum("value")).collect():
+            total[place] = value
+        total = total.reshape(size, size + 1)
+        used, found = list(range(size)), np.zeros(size)
+        while used:  # leave out features with weights below 0
+            square = total[np.ix_(used, used)]
+            part = np.linalg.solve(square + ridge * (1 + np.trace(square)) * np.eye(len(used)), total[used, size])
+            if part.min() >= 0:
+                found[used] = part
+                break
+            used.pop(int(part.argmin()))
+        if np.abs(found - weights).max() < 1e-4:
+            break
+        weights = found
+    return weights
+
+
+def product_demand_forecast(clean: DataFrame, cutoff: dt.datetime = CUTOFF, horizon: dt.timedelta = HORIZON) -> DataFrame:
+    """Units of every earlier product in the ``horizon`` from ``cutoff`` on, and a forecast of them.
+
+    The forecast weighs what was sold in the same days a year earlier with what the last ``horizon`` and the last
+    year let expect.  Those two are brought to the season: they grow by as much as the sales of all
+    products did a year earlier.
+    """
+    at, as_of, span, year = F.col("InvoiceDate"), F.col("as_of"), F.lit(horizon), F.lit(dt.timedelta(days=365))
+    daily = clean.groupBy("StockCode", F.date_trunc("day", at).cast("timestamp_ntz").alias("InvoiceDate"))
+    daily = daily.agg(F.sum("Quantity").alias("units"))
+
+    def sold(start: Column, end: Column) -> Column:
+        return F.sum(F.when((at >= start) & (at < end), F.col("units")).otherwise(0))
+
+    known = (
+        daily.withColumn("as_of", F.explode(F.slice(_as_of_times(cutoff, horizon), 1, 3)))
+        .groupBy("StockCode", "as_of")
+        .agg(
+            sold(as_of, as_of + span).alias("units_sold"),
+            sold(as_of - year, as_of - year + span).alias("last_year"),
+            sold(as_of - span, as_of).alias("lately"),
+            sold(as_of - year - span, as_of - year).alias("lately_then"),
+            sold(as_of - year, as_of).alias("usual"),
+            F.min(at).alias("first"),
+        )
+        .where(F.col("first") < as_of)
+    )
+    totals = known.groupBy("as_of").agg(*[F.sum(c).alias(f"all_{c}") for c in ("last_year", "lately_then", "usual")])
+    season = F.col("all_last_year")
+    known = known.join(F.broadcast(totals), "as_of")  # a row for each time
+    known = known.withColumns(
+        {
+            "lately": F.col("lately") * F.coalesce(F.try_divide(season, "all_lately_then"), F.lit(1.0)),
+            "usual": F.col("usual") * F.coalesce(F.try_divide(season, "all_usual"), F.lit(1.0)),
+        }
+    ).checkpoint()
+    features, now = ["last_year", "lately", "usual"], as_of == F.lit(cutoff).cast("timestamp_ntz")
+    weights = fit_amount(known.where(~now), features, "units_sold")
+    forecast = sum(F.col(name) * float(weight) for name, weight in zip(features, weights))
+    return known.where(now).select("StockCode", "units_sold", forecast.alias("units_forecast"))

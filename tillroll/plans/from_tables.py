@@ -299,6 +299,23 @@ def spend_ranking(spark, folder):
     return customers.spend_ranking(_clean(spark, folder))
 
 
+def net_sales(spark, folder):
+    """Every purchase net of the units that were returned later."""
+    return journeys.net_sales(normalize_ids(spark, folder))
+
+
+def segment_backtest(spark, folder):
+    """How much the customers of each RFM code bought in the month after."""
+    clean = _clean(spark, folder)
+    history = rfm.rfm_monthly_history(clean)
+    return journeys.segment_backtest(history.where(F.col("as_of") < rfm.as_of_literal(AS_OF)), clean)
+
+
+def product_demand_forecast(spark, folder):
+    """Units of each product in the 90 days from October 2023 on, and their forecast."""
+    return forecasts.product_demand_forecast(_clean(spark, folder))
+
+
 # ---------------------------------------------------------------------------
 # Dashboard
 
