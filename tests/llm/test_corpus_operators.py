@@ -106,6 +106,13 @@ def test_every_plan_looks_around_a_segment():
             assert sum(r + 1 for r in radii) == distance + 1
 
 
+def test_fingerprint_look_ups_are_joined_in_the_tasks(spark, capsys):
+    rows = spark.createDataFrame([(k * 7919,) for k in range(50)], "fingerprint long")
+    close_fingerprints(rows, 4).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_form_components_on_odd_rows(spark):
     draw = random.Random(1)
     base = [f"w{draw.randrange(10_000)}" for _ in range(3000)]
