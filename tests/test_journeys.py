@@ -96,3 +96,9 @@ def test_cancellations_name_the_latest_earlier_sale(spark, sf0001):
     columns = ("InvoiceNo", "StockCode", "Quantity", "sale_invoice", "sold_at", "sold_quantity")
     found = [tuple(r[c] for c in columns) for r in q.match_cancellations(spark, sf0001).collect()]
     assert found and sorted(found, key=str) == sorted(expected, key=str)
+
+
+def test_no_frame_of_net_sales_reads_the_rest_of_the_lines_for_every_line(spark, sf0001, capsys):
+    journeys.net_sales(q.normalize_ids(spark, sf0001)).explain()
+    plan = capsys.readouterr().out.lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
