@@ -8,6 +8,7 @@ import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.plans import feed as feed_plan
 from tillroll.schemas import EXPORT_FILES_SCHEMA, FEED_COLUMNS, FEED_SCHEMA
@@ -112,6 +113,22 @@ def test_first_delivery_stream_survives_restart(spark, sf001):
     assert dict(zip(late["line_id"], late["late_minutes"])) == dict(zip(late_want["line_id"], minutes))
 
 
+def test_first_deliveries_of_many_lines_take_no_call_for_each_line(spark, tmp_dir):
+    # Made-up deliveries: every line comes twice, the second time in the same file.
+    k = F.col("id") % 50_000
+    feed = spark.range(100_000).select(
+        k.alias("line_id"), *[F.lit("1").alias(c) for c in ("InvoiceNo", "StockCode", "Description")],
+        F.lit(1).cast("long").alias("Quantity"), F.lit("1/2/2023 3:04").alias("InvoiceDate"), F.lit(1.0).alias("UnitPrice"),
+        F.lit("7").alias("CustomerID"), F.lit("UK").alias("Country"), F.col("id").alias("batch_id"),
+        F.lit(dt.datetime(2023, 1, 2)).cast("timestamp_ntz").alias("received_at"),
+    )
+    feed.coalesce(1).write.parquet(f"{tmp_dir}/feed")
+    query = feed_stream.ingest_first_deliveries(spark, f"{tmp_dir}/feed", f"{tmp_dir}/first", f"{tmp_dir}/progress")
+    assert query.lastProgress["stateOperators"] == []
+    got = spark.read.parquet(f"{tmp_dir}/first")
+    assert got.count() == 50_000 and got.where("batch_id = line_id").count() == 50_000
+
+
 def test_csv_stream_reads_each_file_once(spark, odd):
     files = spark.read.parquet(os.path.join(odd, "export_files.parquet")).toPandas()
     content = bytes(files["content"].iloc[0])

@@ -19,7 +19,7 @@ from tillroll.operators import activity, baskets, cleaning, clustering, customer
 from tillroll.plans import feed as feed_plan
 from tillroll.plans import rfm_job as jobs
 from tillroll.plans import segmentation_job as seg
-from tillroll.schemas import RAW_COLUMNS
+from tillroll.schemas import FEED_COLUMNS, RAW_COLUMNS
 from tillroll.sources import sinks, tables
 from tillroll.sources.csv_exports import read_transactions_csv as parse_csv
 from tillroll.streaming import csv_stream, feed_stream, rfm_refresh, sessions
@@ -27,7 +27,7 @@ from tillroll.streaming import csv_stream, feed_stream, rfm_refresh, sessions
 
 # Version of the output and checkpoint layout; a change that makes old stream
 # checkpoints or job tables unreadable moves to a new version folder.
-LAYOUT = "v1"
+LAYOUT = "v2"
 
 
 def _out(spark: SparkSession, job: str, folder: str) -> str:
@@ -525,7 +525,7 @@ def _first_deliveries_table(spark, folder) -> str:
 
 
 def stream_ingest_feed(spark, folder):
-    return spark.read.parquet(_first_deliveries_table(spark, folder))
+    return spark.read.parquet(_first_deliveries_table(spark, folder)).select(*FEED_COLUMNS)
 
 
 def stream_hourly_sales(spark, folder):

@@ -4,11 +4,12 @@ Three restart-safe streams, each with its own checkpoint:
 
 ``ingest_first_deliveries``
     Appends each ``line_id`` exactly once - its first delivery by
-    (``received_at``, ``batch_id``).  Deduplication is keyed state
-    (``applyInPandasWithState`` grouped by ``line_id``): the state is one flag
-    per line, so a redelivery or correction is dropped however late it comes.
-    Within a micro-batch the earliest delivery of a new line wins.  The file
-    sink with its commit log makes the output exactly-once across restarts.
+    (``received_at``, ``batch_id``).  Within a micro-batch the earliest
+    delivery of a new line wins; lines that earlier micro-batches appended are
+    left out by a join on their ids, so a redelivery or correction is dropped
+    however late it comes.  Each micro-batch writes a folder named by its
+    number, once: when a stopped stream repeats its last micro-batch, a finished
+    folder stays as it is.
 
 ``hourly_sales``
     Reads the first-delivery table as a stream and sums lines, units and
@@ -31,18 +32,12 @@ there and stop, which is how scheduled jobs use them.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tillroll.functions import is_cancellation, parse_invoice_time
 from tillroll.schemas import FEED_COLUMNS, FEED_SCHEMA
+from tillroll.sources import versioned
 from tillroll.sources.tables import stream_location
 
 ALLOWED_LATENESS = "48 hours"
@@ -59,35 +54,11 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(folder)
 
 
-def _first_delivery(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    frames = list(batches)
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    if len(rows) > 1:
-        # Earliest by (received_at, batch_id); numpy's lexsort sorts by the last key first.
-        order = np.lexsort((rows["batch_id"].to_numpy(), rows["received_at"].to_numpy()))
-        rows = rows.iloc[order[:1]]
-    state.update((True,))
-    yield rows
-
-
-# The state function runs in Python workers; ship this module's code with it so
-# executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def first_deliveries(feed_stream: DataFrame) -> DataFrame:
-    """Each line_id once: its earliest delivery; later deliveries are dropped."""
-    return feed_stream.select(*FEED_COLUMNS).groupBy("line_id").applyInPandasWithState(
-        _first_delivery,
-        outputStructType=FEED_SCHEMA,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+def earliest_deliveries(feed: DataFrame) -> DataFrame:
+    """One row for each line_id: its first delivery by (received_at, batch_id)."""
+    others = F.struct(*[c for c in FEED_COLUMNS if c != "line_id"])
+    first = F.min_by(others, F.struct("received_at", "batch_id")).alias("first")
+    return feed.groupBy("line_id").agg(first).select("line_id", "first.*")
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True):
@@ -101,8 +72,18 @@ def ingest_first_deliveries(
     wait: bool = True,
 ):
     """Stream the feed in ``source`` into the append-only first-delivery table ``sink``."""
-    stream = first_deliveries(read_feed_stream(spark, source, max_files_per_trigger))
-    query = _run(stream.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+
+    def append(batch: DataFrame, number: int) -> None:
+        last = versioned.latest_version(spark, sink)
+        if last is not None and last >= number:
+            return
+        first = earliest_deliveries(batch)
+        if last is not None:
+            first = first.join(spark.read.parquet(sink).where(F.col("version") < number), "line_id", "left_anti")
+        versioned.write_version(first, sink, number)
+
+    stream = read_feed_stream(spark, source, max_files_per_trigger)
+    query = _run(stream.writeStream.foreachBatch(append), checkpoint)
     if wait:
         query.awaitTermination()
     return query

@@ -21,21 +21,14 @@ from pyspark.sql import functions as F
 from tillroll.config import AS_OF
 from tillroll.operators import cleaning
 from tillroll.operators.rfm import publish_rfm, rfm_metrics_exact, score_metrics
-from tillroll.schemas import FEED_COLUMNS, RAW_COLUMNS
+from tillroll.schemas import RAW_COLUMNS
 from tillroll.sources import versioned
-from tillroll.streaming.feed_stream import read_feed_stream
+from tillroll.streaming.feed_stream import earliest_deliveries, read_feed_stream
 
 #: The number under which the history is kept, before the first trigger.
 HISTORY = -1
 
 
-def earliest_deliveries(feed: DataFrame) -> DataFrame:
-    """One row for each line_id: its first delivery by (received_at, batch_id)."""
-    others = F.struct(*[c for c in FEED_COLUMNS if c != "line_id"])
-    first = F.min_by(others, F.struct("received_at", "batch_id")).alias("first")
-    return feed.groupBy("line_id").agg(first).select("line_id", "first.*")
-
-
 def saleable_lines(raw: DataFrame) -> DataFrame:
     """De-duplicated raw lines after all cleaning steps before the outlier filters."""
     steps = (
