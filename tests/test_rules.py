@@ -257,3 +257,10 @@ def test_dates_are_parsed_only_after_cancellations(spark):
     bad = _line(inv="7", qty=-1, date="not a date")
     with pytest.raises(Exception):
         cleaning.run_cleaning(_lines(spark, good + [bad])).clean.count()
+
+
+def test_tasks_that_look_for_repeated_lines_grow_in_number_not_in_size(spark, monkeypatch):
+    lines = _lines(spark, [_line(inv=str(i)) for i in range(100)] * 2)
+    monkeypatch.setattr(cleaning, "TASK_LINES", 10)
+    assert cleaning.spread_input(lines).rdd.getNumPartitions() == 20
+    assert [r["_copies"] for r in cleaning.distinct_lines(lines).collect()] == [2] * 100

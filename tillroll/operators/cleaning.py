@@ -20,16 +20,17 @@ Money is carried as exact decimals (``UnitPrice`` decimal(18,4), ``TotalAmount``
 decimal(38,4)) so sums do not depend on partition order and values on a fence
 stay; ``as_reported`` converts them to doubles for output.
 
-Scale notes: the whole-row distinct and the per-invoice totals are hash
-aggregates with map-side combining, so a row repeated millions of times or an
-enormous invoice never lands whole in one task; the invoice totals are joined
-back to the lines, which adaptive execution can split when one invoice is hot.
-The lines entering the outlier passes are persisted once because the three
-passes and the final filter each read them.
+Scale notes: repeated rows are found among the lines of an invoice, in as many
+tasks as the number of lines asks for.  The distinct lines are written once, as
+columns, because the three outlier passes, the final filter, the audit and the
+quarantine each read them.  The per-invoice totals are hash aggregates with
+map-side combining, joined back to the lines; adaptive execution can split that
+join when one invoice is hot.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal
@@ -42,6 +43,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.config import scratch_path
 from tillroll.functions import (
     calendar_columns,
     category_of,
@@ -51,12 +53,16 @@ from tillroll.functions import (
     parse_invoice_time,
 )
 from tillroll.operators.quantiles import approx_quantiles, decimal_literal, exact_quantiles
-from tillroll.schemas import AMOUNT, CALENDAR_COLUMNS, PRICE, RAW_COLUMNS, require_columns
+from tillroll.schemas import AMOUNT, CLEAN_COLUMNS, PRICE, RAW_COLUMNS, require_columns
 
 OUTLIER_COLUMNS = ("Quantity", "UnitPrice", "TotalAmount")
 # Stage flags of de-duplicated lines: kept so far, cancelled, non-positive.
 STAGE_KEPT, STAGE_CANCELLED, STAGE_NONPOSITIVE = 0, 1, 2
 IQR_FACTOR = Decimal("1.5")
+#: Columns whose stored values the steps rewrite; the quarantine returns them as they were.
+REWRITTEN = ("InvoiceDate", "UnitPrice", "CustomerID")
+#: Lines in which one task looks for repeated rows; more lines make more tasks, not larger ones.
+TASK_LINES = 500_000
 
 
 # ---------------------------------------------------------------------------
@@ -322,30 +328,19 @@ class CleaningRun:
 
 
 def spread_input(df: DataFrame) -> DataFrame:
-    """Spread input that arrives in fewer splits than the cluster has cores.
-
-    A table written as one small file scans as a single task, which would
-    serialise every step before the first shuffle.  Such input is hashed on
-    InvoiceNo: the whole-row distinct, the per-invoice totals and their join
-    back to the lines all accept that partitioning, so it replaces three
-    shuffles rather than adding one.  Large inputs already come in many splits
-    and pass through untouched (their aggregates combine map-side first).
+    """Deal the lines to tasks by invoice, about ``TASK_LINES`` to each.
+
+    The number of tasks follows the number of lines, so the memory that one task needs to
+    find repeated rows stays the same however large the table is.  Lines of an invoice
+    have much in common; side by side they take less room in shuffles and files.
     """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "InvoiceNo")
-    return df
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // TASK_LINES))
+    return df.repartition(tasks, "InvoiceNo")
 
 
-def prepare_lines(raw: DataFrame) -> DataFrame:
-    """Steps 1-3, with prices turned into exact decimals."""
-    return (
-        raw.transform(drop_incomplete)
-        .transform(drop_duplicates)
-        .transform(normalize_ids)
-        .transform(exact_price)
-    )
+def distinct_lines(raw: DataFrame) -> DataFrame:
+    """Steps 1 and 2: each complete row once, with the number of its ``_copies``."""
+    return spread_input(raw).transform(drop_incomplete).groupBy(*RAW_COLUMNS).agg(F.count("*").alias("_copies"))
 
 
 def run_cleaning(
@@ -356,9 +351,10 @@ def run_cleaning(
     """Clean raw invoice lines; returns the clean table with the fences used."""
     require_columns(raw, RAW_COLUMNS, "invoice lines")
     raw = raw.select(*RAW_COLUMNS)
-    dedup = prepare_lines(spread_input(raw))
-    # Steps 4 to 8 as flags rather than filters, so the cached rows also answer
-    # the audit's counts.  Dates are parsed for every line that survives the
+    stored = {f"_raw_{c}": F.col(c) for c in REWRITTEN}
+    dedup = distinct_lines(raw).withColumns(stored).transform(normalize_ids).transform(exact_price)
+    # Steps 4 and 7 as flags rather than filters, so the written rows also answer
+    # the audit and the quarantine.  Dates are parsed for every line that survives the
     # cancellation step, exactly where the step order parses them.
     stage = (
         F.when(is_cancellation(F.col("InvoiceNo")), F.lit(STAGE_CANCELLED))
@@ -369,17 +365,25 @@ def run_cleaning(
         "InvoiceDate",
         F.when(F.col("_stage") != STAGE_CANCELLED, parse_invoice_time(F.col("InvoiceDate"))),
     )
+    # The three outlier passes, the final filter and the audit all read these rows, each
+    # only the columns it needs.  They are written anew on every run, so a later run over
+    # the same path sees new input.
+    path = scratch_path(raw.sparkSession, "clean_lines", uuid.uuid4().hex)
+    staged.write.parquet(path)
+    staged = raw.sparkSession.read.schema(staged.schema).parquet(path)
     staged = staged.transform(calendar_features).transform(line_amount)
-    # The three outlier passes, the final filter and the audit all read these rows.  They
-    # are written anew on every run, so a later run over the same path sees new input.
-    staged = staged.checkpoint()
-    prepared = staged.where(F.col("_stage") == STAGE_KEPT).drop("_stage")
+    prepared = staged.where(F.col("_stage") == STAGE_KEPT).drop("_stage", "_copies", *stored)
     fences = outlier_fences(prepared, approximate=approximate)
+    # Only the raw columns are shuffled for the invoice totals; the others are worked out after.
     clean = (
         apply_fences(prepared, fences)
+        .select(*RAW_COLUMNS)
+        .transform(invoice_features)
+        .transform(calendar_features)
+        .transform(line_amount)
         .transform(normalize_country)
         .transform(product_category)
-        .transform(invoice_features)
+        .select(*CLEAN_COLUMNS)
     )
     return CleaningRun(raw, staged, prepared, fences, clean)
 
@@ -442,29 +446,22 @@ def cleaning_rejects(raw: DataFrame, run: CleaningRun | None = None) -> DataFram
     """Every raw line the cleaning removes, with the first step that removed it.
 
     Rows keep their raw stored values.  Of k identical complete rows, k - 1 are
-    tagged as duplicates; identical rows are counted before they are shuffled.
+    tagged as duplicates; the cleaning has counted them.
     """
     run = run or run_cleaning(raw)
+    stored = [
+        F.col(f"_raw_{c}" if c in REWRITTEN else c).cast(run.raw.schema[c].dataType).alias(c) for c in RAW_COLUMNS
+    ]
     missing = run.raw.where(~_complete()).select(*RAW_COLUMNS, F.lit("missing_values").alias("reason"))
-    firsts = run.raw.where(_complete()).groupBy(*RAW_COLUMNS).agg(F.count("*").alias("_copies"))
     duplicates = (
-        firsts.where("_copies > 1")
+        run.staged.where("_copies > 1")
         .withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_copies"))))
-        .select(*RAW_COLUMNS, F.lit("duplicates").alias("reason"))
+        .select(*stored, F.lit("duplicates").alias("reason"))
     )
-
-    # Later steps see the normalized values; carry the raw ones alongside.
-    raw_names = {c: f"_raw_{c}" for c in RAW_COLUMNS}
-    work = firsts.select(*RAW_COLUMNS, *[F.col(c).alias(a) for c, a in raw_names.items()])
-    work = work.transform(normalize_ids).transform(exact_price)
-    cancel = is_cancellation(F.col("InvoiceNo"))
-    amount = F.col("Quantity").cast("decimal(20,0)") * F.col("UnitPrice")
-    work = work.withColumn("TotalAmount", amount.cast(AMOUNT))
-    reason = F.when(cancel, "cancellations")
-    reason = reason.when(~_positive(), "nonpositive")
+    reason = F.when(F.col("_stage") == STAGE_CANCELLED, "cancellations")
+    reason = reason.when(F.col("_stage") == STAGE_NONPOSITIVE, "nonpositive")
     names = {"Quantity": "outliers_quantity", "UnitPrice": "outliers_unitprice", "TotalAmount": "outliers_totalamount"}
     for fence in run.fences:
         reason = reason.when(~fence.keep(), names[fence.column])
-    rejected = work.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    later = rejected.select(*[F.col(a).alias(c) for c, a in raw_names.items()], "reason")
+    later = run.staged.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*stored, "reason")
     return missing.unionByName(duplicates).unionByName(later)
