@@ -61,7 +61,7 @@ class RefreshedTable:
         """Take in the history, unless an earlier run has done so."""
         if versioned.latest_version(self.spark, self.rfm) is None:
             versioned.write_version(self.spark.createDataFrame([], "line_id long"), self.seen, HISTORY)
-            rows = cleaning.drop_incomplete(history.select(*RAW_COLUMNS)).distinct()
+            rows = cleaning.distinct_lines(history.select(*RAW_COLUMNS)).drop("_copies")
             versioned.write_version(rows, self.lines, HISTORY)
             self._refresh(HISTORY)
 
