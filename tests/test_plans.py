@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from tillroll.plans import from_tables
+from tillroll.schemas import FEED_SCHEMA
+from tillroll.streaming.feed_stream import as_instant, counted_lines, hourly_aggregate
 
 LINE_AND_CUSTOMER_QUERIES = [
     "clean_transactions",
@@ -45,3 +50,12 @@ def test_feed_merge_combines_before_shuffling(spark, sf0001):
 
     plan = _plan(latest_deliveries(tables.line_feed(spark, sf0001)))
     assert "partial_max_by" in plan
+
+
+def test_hourly_sales_parse_each_invoice_time_once(spark):
+    # A made-up delivery.
+    at = dt.datetime(2023, 1, 2, 4)
+    feed = spark.createDataFrame([(1, "5", "A", "CUP", 2, "1/2/2023 3:04", 1.5, "7", "UK", 1, at)], FEED_SCHEMA)
+    hourly = hourly_aggregate(counted_lines(feed).withColumn("event_time", as_instant(F.col("invoice_ts"))))
+    assert hourly._jdf.queryExecution().optimizedPlan().toString().count("gettimestamp(") == 1
+    assert [tuple(r)[2:] for r in hourly.collect()] == [(1, 2, 3.0)]

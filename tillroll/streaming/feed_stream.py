@@ -97,16 +97,13 @@ def _window_end(invoice_ts: Column) -> Column:
 
 def counted_lines(first: DataFrame) -> DataFrame:
     """First deliveries that count toward hourly sales, with their invoice time."""
-    ts = parse_invoice_time(F.col("InvoiceDate"))
+    sold = first.where(~is_cancellation(F.col("InvoiceNo")) & (F.col("Quantity") > 0) & (F.col("UnitPrice") > 0))
+    # Exploding a one-element array parses each time once, not again for every use in the filter.
+    ts = F.explode(F.array(parse_invoice_time(F.col("InvoiceDate"))))
     return (
-        first.withColumn("invoice_ts", ts)
+        sold.withColumn("invoice_ts", ts)
         .withColumn("window_end", _window_end(F.col("invoice_ts")))
-        .where(
-            ~is_cancellation(F.col("InvoiceNo"))
-            & (F.col("Quantity") > 0)
-            & (F.col("UnitPrice") > 0)
-            & (F.col("received_at") <= F.col("window_end") + F.expr(f"INTERVAL {ALLOWED_LATENESS}"))
-        )
+        .where(F.col("received_at") <= F.col("window_end") + F.expr(f"INTERVAL {ALLOWED_LATENESS}"))
     )
 
 
