@@ -58,6 +58,22 @@ def _land(spark, pdf: pd.DataFrame, folder: str, schema, name: str) -> None:
     pdf.to_parquet(os.path.join(folder, f"{name}.parquet"), index=False, coerce_timestamps="us")
 
 
+def test_first_deliveries_are_sorted_once(spark):
+    day = dt.datetime(2023, 5, 1)
+    sent = [(1, 5, 2), (1, 4, 3), (1, 4, 1), (2, 9, 1), (3, 0, 7), (3, 0, 7), (3, 1, 1)]
+    rows = [
+        (line, "536365", "85123A", None, batch, "5/1/2023 8:00", 2.5, None, "France", batch, day + dt.timedelta(hours=hour))
+        for line, hour, batch in sent
+    ]
+    first = feed_stream.earliest_deliveries(spark.createDataFrame(rows, FEED_SCHEMA).repartition(3))
+    assert first.columns == FEED_COLUMNS
+    assert sorted(first.collect()) == sorted([rows[2], rows[3], rows[4]])
+    plan = feed_stream.earliest_deliveries(spark.createDataFrame(rows, FEED_SCHEMA))._jdf.queryExecution()
+    steps = plan.executedPlan().toString()
+    assert steps.count("Exchange ") == 1
+    assert steps.count("Sort ") == 1 and steps.index("Sort ") < steps.index("Exchange ")
+
+
 def test_first_delivery_stream_survives_restart(spark, sf001):
     pdf = _feed(spark, sf001).toPandas()
     pdf = pdf.sort_values(["received_at", "batch_id"], kind="stable")

@@ -32,7 +32,7 @@ there and stop, which is how scheduled jobs use them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import is_cancellation, parse_invoice_time
@@ -55,10 +55,14 @@ def read_feed_stream(spark: SparkSession, source: str, max_files_per_trigger: in
 
 
 def earliest_deliveries(feed: DataFrame) -> DataFrame:
-    """One row for each line_id: its first delivery by (received_at, batch_id)."""
-    others = F.struct(*[c for c in FEED_COLUMNS if c != "line_id"])
-    first = F.min_by(others, F.struct("received_at", "batch_id")).alias("first")
-    return feed.groupBy("line_id").agg(first).select("line_id", "first.*")
+    """One row for each line_id: its first delivery by (received_at, batch_id).
+
+    Few lines come twice, so deliveries are dealt out by line first and then sorted once; combining them
+    before that would sort all of them twice.
+    """
+    place = F.row_number().over(Window.partitionBy("line_id").orderBy("received_at", "batch_id"))
+    dealt = feed.select(*FEED_COLUMNS).repartition("line_id")
+    return dealt.withColumn("place", place).where("place = 1").drop("place")
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True):
